@@ -9,26 +9,174 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import decode, facts, panels, views, dims
+from ..operators import decode, dims, facts, panels, scores, views
 from .context import JobContext
 
 
-def ingest_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+# -- decoding ---------------------------------------------------------------
+
+def parsed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decoded event table, built lazily from the raw records."""
     return JobContext(spark, tables_dir).parsed
 
 
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw records per lane and reason."""
+    return decode.quarantine_report(JobContext(spark, tables_dir).rejects)
+
+
+# -- facts ------------------------------------------------------------------
+
 def fact_events_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return JobContext(spark, tables_dir).counts
 
 
-def fact_latency_minute(spark: SparkSession, tables_dir: str, cap_ms: int | None = facts.DEFAULT_CAP_MS) -> DataFrame:
+def fact_latency_minute(spark: SparkSession, tables_dir: str,
+                        cap_ms: int | None = facts.DEFAULT_CAP_MS) -> DataFrame:
     return JobContext(spark, tables_dir).latency(cap_ms)
 
 
+def fact_latency_rollup(spark: SparkSession, tables_dir: str, grain: str = "hour",
+                        cap_ms: int | None = facts.DEFAULT_CAP_MS) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return facts.fact_latency_rollup(facts.latency_histogram(ctx.parsed, "minute", cap_ms), grain)
+
+
+def fact_order_failures_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.fact_order_failures_minute(JobContext(spark, tables_dir).parsed)
+
+
+def fact_jira_start_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.fact_jira_start_hour(JobContext(spark, tables_dir).parsed)
+
+
+def fact_events_hour(spark: SparkSession, tables_dir: str, grain: str = "hour") -> DataFrame:
+    return facts.fact_events_rollup(JobContext(spark, tables_dir).counts, grain)
+
+
+def fact_errors_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.fact_errors_minute(JobContext(spark, tables_dir).parsed)
+
+
+def fact_orders_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.fact_orders_per_minute(JobContext(spark, tables_dir).parsed)
+
+
+def fact_ticket_resolution_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.fact_ticket_resolution_time(JobContext(spark, tables_dir).parsed)
+
+
+def entity_last_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.entity_last_value(JobContext(spark, tables_dir).parsed)
+
+
+def surprisal_24h(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return facts.surprisal_scores(ctx.parsed, ctx.as_of(as_of))
+
+
+def event_entropy(spark: SparkSession, tables_dir: str, grain: str = "hour") -> DataFrame:
+    return facts.event_entropy(JobContext(spark, tables_dir).counts, grain)
+
+
+# -- dashboard panels ---------------------------------------------------------
+
+def events_by_lane(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    return panels.events_by(JobContext(spark, tables_dir).counts, "lane", start, end)
+
+
+def events_by_type(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    return panels.events_by(JobContext(spark, tables_dir).counts, "event_type", start, end)
+
+
+def events_by_ns(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    return panels.events_by(JobContext(spark, tables_dir).counts, "ns", start, end)
+
+
+def events_last_hour(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return panels.events_last_hour(ctx.counts, ctx.as_of(as_of))
+
+
+def avg_lag_minute(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    return panels.avg_lag_minute(JobContext(spark, tables_dir).parsed, start, end)
+
+
+def op_mix_by_ns(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    return panels.op_mix_by_ns(JobContext(spark, tables_dir).parsed, start, end)
+
+
+def latency_p95_trend(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    return panels.latency_p95_trend(JobContext(spark, tables_dir).latency(), start, end)
+
+
+def distinct_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panels.distinct_lanes(JobContext(spark, tables_dir).counts)
+
+
+def recent_events(spark: SparkSession, tables_dir: str, as_of=None, limit: int = 200) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return panels.recent_events(ctx.parsed, ctx.as_of(as_of), limit)
+
+
+def recent_alerts(spark: SparkSession, tables_dir: str, start=None, end=None, limit: int = 500) -> DataFrame:
+    return panels.recent_alerts(JobContext(spark, tables_dir).parsed, start, end, limit)
+
+
 def top_noisy_namespaces(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
     ctx = JobContext(spark, tables_dir)
     return panels.top_noisy_namespaces(ctx.counts, ctx.as_of(as_of), k)
 
 
-def ingest_lanes_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return JobContext(spark, tables_dir).parsed
+def latency_series(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    return panels.latency_series(JobContext(spark, tables_dir).latency(), start, end)
+
+
+# -- views --------------------------------------------------------------------
+
+def vw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.vw_events(JobContext(spark, tables_dir).parsed)
+
+
+def vw_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.vw_alerts(JobContext(spark, tables_dir).parsed)
+
+
+def vw_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.vw_changes(JobContext(spark, tables_dir).parsed)
+
+
+def vw_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.vw_comments(JobContext(spark, tables_dir).parsed)
+
+
+def canonicalize_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return views.canonicalize_severity(ctx.parsed, ctx.tables.severity_levels())
+
+
+def restricted_view(spark: SparkSession, tables_dir: str,
+                    sensitive: tuple[str, ...] = ("message", "event_id"),
+                    row_filter: str = "ns <> 'security'") -> DataFrame:
+    return views.restricted_view(JobContext(spark, tables_dir).parsed, sensitive, row_filter)
+
+
+def canonical_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return dims.canonical_dims(ctx.parsed, ctx.tables.service_aliases())
+
+
+def extract_ticket_ids(spark: SparkSession, tables_dir: str, pattern: str = views.TICKET_ID_PATTERN) -> DataFrame:
+    return dims.extract_ticket_ids(JobContext(spark, tables_dir).parsed, pattern)
+
+
+# -- scores -------------------------------------------------------------------
+
+def compact_latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scores.compact_latest_scores(JobContext(spark, tables_dir).tables.score_versions())
+
+
+def vw_events_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    latest = scores.compact_latest_scores(ctx.tables.score_versions())
+    return scores.vw_events_enriched(ctx.parsed, latest)

@@ -5,6 +5,7 @@
 -- classified: reject reason, NULL when the value is one JSON object
 -- parsed:   the typed event table
 -- counts:   events per ingest minute, ns, event type, op and lane
+-- latency:  p50 / p95 of lags capped at 30000 ms per ingest minute, ns and lane
 lanes AS (
     SELECT topic, lane FROM lane_registry WHERE enabled
 ),
@@ -83,4 +84,24 @@ counts AS (
 ),
 watermark AS (
     SELECT max(ts_ingest AT TIME ZONE 'UTC') AS as_of FROM lane_messages
+),
+lags AS (
+    SELECT date_trunc('minute', ts_ingest) AS t_min, ns, source AS lane,
+           least(epoch_ms(ts_ingest) - epoch_ms(ts_event), 30000) AS lag
+    FROM parsed WHERE epoch_ms(ts_ingest) - epoch_ms(ts_event) >= 0
+),
+lag_hist AS (
+    SELECT t_min, ns, lane, lag, count(*) AS c FROM lags GROUP BY ALL
+),
+lag_ranked AS (
+    SELECT *,
+        sum(c) OVER (PARTITION BY t_min, ns, lane ORDER BY lag ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+        sum(c) OVER (PARTITION BY t_min, ns, lane) AS n
+    FROM lag_hist
+),
+latency AS (
+    SELECT t_min, ns, lane,
+        min(lag) FILTER (WHERE cum > n * 5000 // 10000)::BIGINT AS p50_ms,
+        min(lag) FILTER (WHERE cum > n * 9500 // 10000)::BIGINT AS p95_ms
+    FROM lag_ranked GROUP BY t_min, ns, lane
 )
