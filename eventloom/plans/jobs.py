@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import decode, dims, facts, panels, scores, views
+from ..operators import decode, dims, facts, features, joins, panels, quality, scores, views
 from .context import JobContext
 
 
@@ -180,3 +180,120 @@ def vw_events_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = JobContext(spark, tables_dir)
     latest = scores.compact_latest_scores(ctx.tables.score_versions())
     return scores.vw_events_enriched(ctx.parsed, latest)
+
+
+# -- cross-source joins -------------------------------------------------------
+
+def fact_alerts_per_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return joins.fact_alerts_per_service(ctx.parsed, ctx.tables.service_aliases())
+
+
+def fact_commits_per_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return joins.fact_commits_per_ticket(JobContext(spark, tables_dir).parsed)
+
+
+def fact_service_minute(spark: SparkSession, tables_dir: str, event_type: str = "deploy") -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return joins.fact_service_minute(ctx.parsed, ctx.tables.service_aliases(), event_type)
+
+
+def incidents_after_deploys(spark: SparkSession, tables_dir: str, window_minutes: int = 30) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    aliases = ctx.tables.service_aliases()
+    return joins.incidents_after_deploys(joins.fact_service_minute(ctx.parsed, aliases, "deploy"),
+                                         joins.fact_service_minute(ctx.parsed, aliases, "incident"),
+                                         window_minutes)
+
+
+def alerts_dim_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return joins.alerts_dim_service(ctx.parsed, ctx.tables.service_aliases(), ctx.tables.service_catalog())
+
+
+def cross_source_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return joins.cross_source_alerts(ctx.parsed, ctx.tables.service_aliases())
+
+
+def git_jira_join(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return joins.git_jira_join(ctx.parsed, ctx.as_of(as_of), days)
+
+
+def temporal_window_join(spark: SparkSession, tables_dir: str, before_minutes: int = 60,
+                         after_minutes: int = 0) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return joins.temporal_window_join(ctx.parsed, ctx.tables.service_aliases(), before_minutes, after_minutes)
+
+
+def comments_per_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return joins.comments_per_ticket(JobContext(spark, tables_dir).parsed)
+
+
+def fact_mttd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return joins.fact_mttd(ctx.parsed, ctx.tables.service_aliases())
+
+
+def fact_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return joins.fact_lead_time(JobContext(spark, tables_dir).parsed)
+
+
+# -- features -----------------------------------------------------------------
+
+def align_series(spark: SparkSession, tables_dir: str, grain_minutes: int = 5, start=None, end=None) -> DataFrame:
+    return features.align_series(JobContext(spark, tables_dir).parsed, grain_minutes,
+                                 panels.ts(start), panels.ts(end))
+
+
+def lag_lead_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return features.lag_lead_features(ctx.parsed, ctx.tables.service_aliases())
+
+
+def lag_correlation(spark: SparkSession, tables_dir: str, a: str = "deploys", b: str = "incidents",
+                    lags=range(-12, 13), grain_minutes: int = 5) -> DataFrame:
+    aligned = features.align_series(JobContext(spark, tables_dir).parsed, grain_minutes)
+    return features.lag_correlation(aligned, a, b, lags, grain_minutes)
+
+
+def fact_ticket_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.fact_ticket_changes(JobContext(spark, tables_dir).parsed)
+
+
+def volume_anomalies(spark: SparkSession, tables_dir: str, trailing: int = 24, z: float = 3.0) -> DataFrame:
+    return features.volume_anomalies(JobContext(spark, tables_dir).counts, trailing, z)
+
+
+# -- data quality -------------------------------------------------------------
+
+def qa_non_empty(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return quality.qa_non_empty(ctx.counts, ctx.as_of(as_of))
+
+
+def qa_dim_hygiene(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.qa_dim_hygiene(JobContext(spark, tables_dir).counts)
+
+
+def qa_cardinality(spark: SparkSession, tables_dir: str, limit: int = 10_000) -> DataFrame:
+    return quality.qa_cardinality(JobContext(spark, tables_dir).counts, "ns", limit)
+
+
+def qa_latency_cap(spark: SparkSession, tables_dir: str, limit_ms: int = 30_000) -> DataFrame:
+    return quality.qa_latency_cap(JobContext(spark, tables_dir).latency(cap_ms=None), limit_ms)
+
+
+def qa_drift(spark: SparkSession, tables_dir: str, as_of=None, tolerance: float = 0.5) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return quality.qa_drift(ctx.counts, ctx.as_of(as_of), tolerance)
+
+
+def qa_late_events(spark: SparkSession, tables_dir: str, max_lag_ms: int = 30_000) -> DataFrame:
+    return quality.qa_late_events(JobContext(spark, tables_dir).parsed, max_lag_ms)
+
+
+def qa_ingest_reconcile(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return quality.qa_ingest_reconcile(ctx.parsed, ctx.counts, ctx.as_of(as_of))

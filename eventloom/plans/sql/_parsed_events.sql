@@ -5,6 +5,8 @@
 -- classified: reject reason, NULL when the value is one JSON object
 -- parsed:   the typed event table
 -- counts:   events per ingest minute, ns, event type, op and lane
+-- alerts:   rows of the alert view, all parsed columns
+-- dims:     canonical service, env, account, region, host and pod per record
 -- latency:  p50 / p95 of lags capped at 30000 ms per ingest minute, ns and lane
 lanes AS (
     SELECT topic, lane FROM lane_registry WHERE enabled
@@ -104,4 +106,43 @@ latency AS (
         min(lag) FILTER (WHERE cum > n * 5000 // 10000)::BIGINT AS p50_ms,
         min(lag) FILTER (WHERE cum > n * 9500 // 10000)::BIGINT AS p95_ms
     FROM lag_ranked GROUP BY t_min, ns, lane
+),
+alerts AS (
+    SELECT * FROM parsed
+    WHERE lower(event_type) IN ('alert', 'incident')
+       OR ((source IN ('splunk', 'dynatrace') OR starts_with(source, 'splunk_') OR starts_with(source, 'dynatrace_'))
+           AND severity IN ('warn', 'error', 'critical'))
+),
+dim_cand AS (
+    SELECT topic, kafka_partition, kafka_offset,
+        nullif(coalesce(json_extract_string(payload_json, '$.service'), ''), '') AS svc,
+        nullif(coalesce(json_extract_string(payload_json, '$.labels.app'), ''), '') AS app,
+        nullif(coalesce(json_extract_string(payload_json, '$.repo'), ''), '') AS repo,
+        coalesce(json_extract_string(payload_json, '$.host'), '') AS host,
+        nullif(coalesce(json_extract_string(payload_json, '$.env'), ''), '') AS penv,
+        nullif(coalesce(json_extract_string(payload_json, '$.labels.env'), ''), '') AS lenv,
+        coalesce(json_extract_string(payload_json, '$.account_id'), '') AS account_id,
+        coalesce(json_extract_string(payload_json, '$.region'), '') AS region,
+        coalesce(json_extract_string(payload_json, '$.pod'), '') AS pod
+    FROM parsed
+),
+dim_picked AS (
+    SELECT *,
+        nullif(regexp_replace(split_part(host, '.', 1), '-[0-9]+$', ''), '') AS hst,
+        coalesce(svc, app, repo, nullif(regexp_replace(split_part(host, '.', 1), '-[0-9]+$', ''), '')) AS candidate,
+        CASE WHEN svc IS NOT NULL THEN '*' WHEN app IS NOT NULL THEN 'label' WHEN repo IS NOT NULL THEN 'repo'
+             WHEN nullif(regexp_replace(split_part(host, '.', 1), '-[0-9]+$', ''), '') IS NOT NULL THEN 'host' END AS ckind
+    FROM dim_cand
+),
+dim_lookup AS (
+    SELECT alias, kind, min(service) AS service FROM service_aliases GROUP BY ALL
+    UNION ALL
+    SELECT alias, '*' AS kind, min(service) AS service FROM service_aliases GROUP BY ALL
+),
+dims AS (
+    SELECT p.topic, p.kafka_partition, p.kafka_offset,
+        coalesce(l.service, lower(p.candidate), '') AS service,
+        coalesce(p.penv, p.lenv, CASE WHEN split_part(p.host, '.', 2) IN ('prod', 'stage', 'dev') THEN split_part(p.host, '.', 2) END, '') AS env,
+        p.account_id, p.region, p.host, p.pod
+    FROM dim_picked p LEFT JOIN dim_lookup l ON p.candidate = l.alias AND p.ckind = l.kind
 )

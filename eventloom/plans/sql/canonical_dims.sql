@@ -1,30 +1 @@
-cand AS (
-    SELECT topic, kafka_partition, kafka_offset,
-        nullif(coalesce(json_extract_string(payload_json, '$.service'), ''), '') AS svc,
-        nullif(coalesce(json_extract_string(payload_json, '$.labels.app'), ''), '') AS app,
-        nullif(coalesce(json_extract_string(payload_json, '$.repo'), ''), '') AS repo,
-        coalesce(json_extract_string(payload_json, '$.host'), '') AS host,
-        nullif(coalesce(json_extract_string(payload_json, '$.env'), ''), '') AS penv,
-        nullif(coalesce(json_extract_string(payload_json, '$.labels.env'), ''), '') AS lenv,
-        coalesce(json_extract_string(payload_json, '$.account_id'), '') AS account_id,
-        coalesce(json_extract_string(payload_json, '$.region'), '') AS region
-    FROM parsed
-),
-picked AS (
-    SELECT *,
-        nullif(regexp_replace(split_part(host, '.', 1), '-[0-9]+$', ''), '') AS hst,
-        coalesce(svc, app, repo, nullif(regexp_replace(split_part(host, '.', 1), '-[0-9]+$', ''), '')) AS candidate,
-        CASE WHEN svc IS NOT NULL THEN '*' WHEN app IS NOT NULL THEN 'label' WHEN repo IS NOT NULL THEN 'repo'
-             WHEN nullif(regexp_replace(split_part(host, '.', 1), '-[0-9]+$', ''), '') IS NOT NULL THEN 'host' END AS ckind
-    FROM cand
-),
-lookup AS (
-    SELECT alias, kind, min(service) AS service FROM service_aliases GROUP BY ALL
-    UNION ALL
-    SELECT alias, '*' AS kind, min(service) AS service FROM service_aliases GROUP BY ALL
-)
-SELECT p.topic, p.kafka_partition, p.kafka_offset,
-    coalesce(l.service, lower(p.candidate), '') AS service,
-    coalesce(p.penv, p.lenv, CASE WHEN split_part(p.host, '.', 2) IN ('prod', 'stage', 'dev') THEN split_part(p.host, '.', 2) END, '') AS env,
-    p.account_id, p.region
-FROM picked p LEFT JOIN lookup l ON p.candidate = l.alias AND p.ckind = l.kind
+SELECT topic, kafka_partition, kafka_offset, service, env, account_id, region FROM dims

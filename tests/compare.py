@@ -22,12 +22,10 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -38,7 +36,25 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    def k(x):
+        if isinstance(x, float):
+            return (False, "float", round(x, 3))
+        return (x is None, str(type(x)), x if x is not None else 0)
+    return tuple(k(x) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(a, b) -> bool:
+    return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
 
 
 def rows_of_spark(df):
@@ -55,7 +71,7 @@ def compare(df, con, name: str, ordered: bool = False, show: int = 5):
     b = rows_of_duck(con, reference_sql(name))
     if not ordered:
         a, b = sorted(a, key=_key), sorted(b, key=_key)
-    if a == b:
+    if same_rows(a, b):
         return True, f"{name}: {len(a)} rows match"
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:show]
