@@ -8,8 +8,9 @@ a DataFrame.  Parameters default to "the whole data": open time ranges, and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import decode, dims, facts, features, joins, panels, quality, scores, views
+from ..operators import approx, decode, dims, facts, features, joins, panels, quality, risk, scorecard, scores, vectors, views
 from .context import JobContext
 
 
@@ -297,3 +298,35 @@ def qa_late_events(spark: SparkSession, tables_dir: str, max_lag_ms: int = 30_00
 def qa_ingest_reconcile(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     ctx = JobContext(spark, tables_dir)
     return quality.qa_ingest_reconcile(ctx.parsed, ctx.counts, ctx.as_of(as_of))
+
+
+# -- approximate, scorecards, vectors, models ---------------------------------
+
+def approx_distinct_entities(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+    return approx.approx_distinct_entities(JobContext(spark, tables_dir).parsed, rsd)
+
+
+def approx_latency_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    return approx.approx_latency_quantiles(JobContext(spark, tables_dir).parsed, accuracy)
+
+
+def service_daily_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = JobContext(spark, tables_dir)
+    return scorecard.service_daily_scorecard(ctx.parsed, ctx.tables.service_aliases(), ctx.tables.service_catalog())
+
+
+def link_by_embedding(spark: SparkSession, tables_dir: str, k: int = 3, chunk: int = 1024) -> DataFrame:
+    return vectors.link_by_embedding(JobContext(spark, tables_dir).tables.text_vectors(), k, chunk)
+
+
+def incident_risk_model(spark: SparkSession, tables_dir: str, test_days: int = 3) -> DataFrame:
+    """Held-out incident probabilities per service and minute.
+
+    Trained on all minutes before the last ``test_days`` days of events and
+    scored on those days.
+    """
+    ctx = JobContext(spark, tables_dir)
+    feats = risk.risk_features(ctx.parsed, ctx.tables.service_aliases())
+    split_at = ctx.as_of() - F.make_dt_interval(days=F.lit(test_days))
+    _, scored = risk.incident_risk_model(feats, split_at)
+    return scored
