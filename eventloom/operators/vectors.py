@@ -39,7 +39,9 @@ def _unit_vectors(df: DataFrame) -> DataFrame:
 def _top_k_fn(k: int):
     def top_k(comments: pd.DataFrame, tickets: pd.DataFrame) -> pd.DataFrame:
         if comments.empty or tickets.empty:
-            return pd.DataFrame({"comment_id": [], "ticket_id": [], "cosine": []})
+            return pd.DataFrame({"comment_id": pd.Series([], dtype=object),
+                                 "ticket_id": pd.Series([], dtype=object),
+                                 "cosine": pd.Series([], dtype="float64")})
         c = np.vstack(comments["unit"].to_numpy())
         t = np.vstack(tickets["unit"].to_numpy())
         sims = c @ t.T
@@ -54,7 +56,9 @@ def _top_k_fn(k: int):
             rows_c.extend([cid] * keep)
             rows_t.extend(tids[order_ids[best]])
             rows_s.extend(s[best])
-        return pd.DataFrame({"comment_id": rows_c, "ticket_id": rows_t, "cosine": np.asarray(rows_s, dtype=float)})
+        return pd.DataFrame({"comment_id": pd.Series(rows_c, dtype=object),
+                             "ticket_id": pd.Series([str(x) for x in rows_t], dtype=object),
+                             "cosine": np.asarray(rows_s, dtype="float64")})
     return top_k
 
 
