@@ -52,7 +52,11 @@ def attach_lanes(raw: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def reject_reason(value: Column, trimmed: Column, envelope: Column) -> Column:
-    """Why a record cannot be decoded, or NULL when it is a JSON object."""
+    """Why a record cannot be decoded, or NULL when it is a JSON object.
+
+    ``envelope`` must be a column reference to the already parsed envelope,
+    so the record is parsed once.
+    """
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(trimmed == "", F.lit("blank"))
@@ -63,40 +67,58 @@ def reject_reason(value: Column, trimmed: Column, envelope: Column) -> Column:
     )
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding every core when the input arrives in few splits.
+
+    A raw table stored as one large Parquet row group scans as a single task;
+    JSON decoding would then run on one core.  Only in that case the records
+    are redistributed round-robin before decoding.  A table of many files or
+    row groups (any production-size input) already has more splits than cores
+    and is left alone, so no extra shuffle is added at scale.
+    """
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def decode_records(raw: DataFrame, registry: DataFrame, dedupe: bool = True) -> DataFrame:
     """Raw lane records -> one decoded row per distinct record.
 
     Output columns: the parsed-table columns plus ``lane``, ``version``,
     ``msg_key``, ``value`` and ``reject_reason`` (NULL for accepted rows).
-    Downstream selects prune whatever they do not use, so a count fact never
-    carries message text through the de-duplication shuffle.
+    Each JSON text is parsed once: the envelope in one step, the payload in
+    the next, and later steps only reference those results.  Downstream
+    selects prune whatever they do not use, so a count fact never carries
+    message text through the de-duplication shuffle.
     """
-    tagged = attach_lanes(raw, registry)
-    trimmed = strip_ws(F.col("value"))
-    envelope = parse_wrapped(trimmed, ENVELOPE_SCHEMA)
-    decoded = tagged.select(
+    tagged = attach_lanes(spread(raw), registry)
+    staged = tagged.select(
         *RECORD_KEY, "msg_key", "ts_ingest", "value", "lane", "version",
-        envelope.alias("_env"),
-        reject_reason(F.col("value"), trimmed, envelope).alias("reject_reason"),
-    )
+        strip_ws(F.col("value")).alias("_trimmed"))
+    staged = staged.withColumn("_env", parse_wrapped(F.col("_trimmed"), ENVELOPE_SCHEMA))
     env = F.col("_env.v")
-    payload_json = F.coalesce(json_object_text(env["payload"]), F.lit("{}"))
-    out = decoded.select(
-        *RECORD_KEY,
+    decoded = staged.select(
+        *RECORD_KEY, "msg_key", "ts_ingest", "value", "lane", "version",
+        reject_reason(F.col("value"), F.col("_trimmed"), F.col("_env")).alias("reject_reason"),
         event_time_or_ingest(env["ts_event"], F.col("ts_ingest")).alias("ts_event"),
-        "ts_ingest",
         F.col("lane").alias("source"),
         text_or_empty(env["event_type"]).alias("event_type"),
         text_or_empty(env["ns"]).alias("ns"),
         text_or_empty(env["event_id"]).alias("event_id"),
         F.lower(text_or_empty(env["severity"])).alias("severity"),
         text_or_empty(env["op"]).alias("op"),
-        payload_json.alias("payload_json"),
-        "lane", "version", "msg_key", "value", "reject_reason",
+        F.coalesce(json_object_text(env["payload"]), F.lit("{}")).alias("payload_json"),
+    )
+    decoded = decoded.withColumn("_pf", F.from_json(F.col("payload_json"), _STATUS_MESSAGE))
+    out = decoded.select(
+        *RECORD_KEY, "ts_event", "ts_ingest", "source", "event_type", "ns", "event_id", "severity", "op",
+        text_or_empty(F.col("_pf.status")).alias("status"),
+        text_or_empty(F.col("_pf.message")).alias("message"),
+        "payload_json", "lane", "version", "msg_key", "value", "reject_reason",
     )
-    fields = F.from_json(F.col("payload_json"), _STATUS_MESSAGE)
-    out = out.withColumn("status", text_or_empty(fields["status"])) \
-             .withColumn("message", text_or_empty(fields["message"]))
     if dedupe:
         # Copies of a record are identical rows, so any one of them is kept.
         # The key is unique per record, so this shuffle has no hot key.
