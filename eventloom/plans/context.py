@@ -29,6 +29,12 @@ class JobContext:
 
     @property
     def parsed(self) -> DataFrame:
+        """Parsed events: the stored table when the deployment keeps one
+        (``<tables_dir>/parsed``, as written by the ingest job), else decoded
+        from the raw records."""
+        if self.tables.exists("parsed"):
+            from ..sources.sinks import read_parsed
+            return read_parsed(self.spark, f"{self.tables.root}/parsed")
         return decode.parsed_events(self.decoded)
 
     @property

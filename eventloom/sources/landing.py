@@ -36,7 +36,9 @@ def land_raw(spark: SparkSession, raw: DataFrame, path: str, as_of: Column, ttl_
     staged = raw.withColumn("d", F.to_date("ts_ingest"))
     staged = retained(staged, as_of, ttl_days).dropDuplicates(RECORD_KEY)
     if _exists(spark, path):
-        stored = spark.read.parquet(path).select(*RECORD_KEY, "d")
+        # Only the arrival dates of this load can hold its records again.
+        days = [r[0] for r in staged.select("d").distinct().collect()]
+        stored = spark.read.parquet(path).filter(F.col("d").isin(days)).select(*RECORD_KEY, "d")
         staged = staged.join(stored, [*RECORD_KEY, "d"], "left_anti")
     (staged.select(*LANDING_COLUMNS).repartitionByRange("d", *RECORD_KEY)
         .write.mode("append").partitionBy("d").parquet(path))
