@@ -84,15 +84,28 @@ def spread(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def decode_records(raw: DataFrame, registry: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Raw lane records -> one decoded row per distinct record.
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record key.
+
+    Copies of a record are identical rows, so any one of them is kept.  The
+    rows are hash-partitioned on the key first: the key is unique per
+    record, so no task gets a hot key, and the de-duplication then needs a
+    single sort inside each partition instead of a sort on both sides of the
+    shuffle (its buffers hold text, so Spark aggregates it by sorting).
+    """
+    return df.repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)
+
+
+def decode_records(raw: DataFrame, registry: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Raw lane records -> decoded rows (copies not yet removed by default).
 
     Output columns: the parsed-table columns plus ``lane``, ``version``,
     ``msg_key``, ``value`` and ``reject_reason`` (NULL for accepted rows).
     Each JSON text is parsed once: the envelope in one step, the payload in
-    the next, and later steps only reference those results.  Downstream
-    selects prune whatever they do not use, so a count fact never carries
-    message text through the de-duplication shuffle.
+    the next, and later steps only reference those results.
+    :func:`parsed_events` and :func:`rejected_records` filter first and then
+    collapse copies, and downstream selects prune whatever they do not use,
+    so a count fact never carries message text through the shuffle.
     """
     tagged = attach_lanes(spread(raw), registry)
     staged = tagged.select(
@@ -119,23 +132,19 @@ def decode_records(raw: DataFrame, registry: DataFrame, dedupe: bool = True) ->
         text_or_empty(F.col("_pf.message")).alias("message"),
         "payload_json", "lane", "version", "msg_key", "value", "reject_reason",
     )
-    if dedupe:
-        # Copies of a record are identical rows, so any one of them is kept.
-        # The key is unique per record, so this shuffle has no hot key.
-        out = out.dropDuplicates(RECORD_KEY)
-    return out
+    return distinct_records(out) if dedupe else out
 
 
 def parsed_events(decoded: DataFrame) -> DataFrame:
-    """Accepted rows in the parsed-table layout."""
-    return decoded.filter(F.col("reject_reason").isNull()).select(*PARSED_COLUMNS)
+    """Accepted rows in the parsed-table layout, one per record."""
+    return distinct_records(decoded.filter(F.col("reject_reason").isNull()).select(*PARSED_COLUMNS))
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:
-    """Quarantined rows with their reason and the untouched value."""
-    return decoded.filter(F.col("reject_reason").isNotNull()).select(
+    """Quarantined rows with their reason and the untouched value, one per record."""
+    return distinct_records(decoded.filter(F.col("reject_reason").isNotNull()).select(
         *RECORD_KEY, "lane", "version", "msg_key", "ts_ingest", "value",
-        F.col("reject_reason").alias("reason"))
+        F.col("reject_reason").alias("reason")))
 
 
 def parse_lanes(raw: DataFrame, registry: DataFrame) -> DataFrame:
