@@ -184,3 +184,22 @@ def event_entropy(counts: DataFrame, grain: str = "hour") -> DataFrame:
     return (with_p.groupBy("t", "ns")
             .agg(F.sum("__c").cast("long").alias("events"),
                  (-F.sum(F.col("__p") * F.log2(F.col("__p"))) + F.lit(0.0)).alias("entropy_bits")))
+
+
+def tag_lane(df: DataFrame, lane: str) -> DataFrame:
+    """A per-lane fact with its lane id added to the key."""
+    return df.withColumn("lane", F.lit(lane))
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Bag union by column name (per-lane parsed tables or tagged facts)."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def merged_counts(per_lane: dict[str, DataFrame]) -> DataFrame:
+    """Global minute counts from per-lane count tables: tag, union, and sum equal keys."""
+    tagged = union_all([tag_lane(df, lane) for lane, df in per_lane.items()])
+    return tagged.groupBy("t_min", "ns", "event_type", "op", "lane").agg(F.sum("c").cast("long").alias("c"))

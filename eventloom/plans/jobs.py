@@ -71,9 +71,22 @@ def entity_last_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.entity_last_value(JobContext(spark, tables_dir).parsed)
 
 
-def surprisal_24h(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def surprisal_24h(spark: SparkSession, tables_dir: str, as_of=None, scores_path: str | None = None) -> DataFrame:
+    """Score the last 24 hours and append them as a new version of the score table.
+
+    Versions are partitioned by ``asof_ts``; writing the same ``as_of`` again
+    replaces that version only.  Returns the version just written.
+    """
+    from ..session import shared_dir
     ctx = JobContext(spark, tables_dir)
-    return facts.surprisal_scores(ctx.parsed, ctx.as_of(as_of))
+    path = scores_path or f"{shared_dir(spark, 'scores')}/score_versions"
+    version = facts.surprisal_scores(ctx.parsed, ctx.as_of(as_of))
+    (version.withColumn("version", F.date_format("asof_ts", "yyyyMMdd'T'HHmmss.SSS"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
+    written = spark.read.parquet(path)
+    latest = written.agg(F.max("version")).scalar() if as_of is None else \
+        F.date_format(ctx.as_of(as_of), "yyyyMMdd'T'HHmmss.SSS")
+    return written.filter(F.col("version") == latest).drop("version")
 
 
 def event_entropy(spark: SparkSession, tables_dir: str, grain: str = "hour") -> DataFrame:
