@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.quantiles import histogram_percentiles
+from ..functions.quantiles import exact_percentiles, histogram_percentiles, rank_select
 from ..functions.timeparse import lag_ms
+from ..session import reliable_checkpoint
 
 DEFAULT_CAP_MS = 30_000
 GRAIN_UNITS = {"minute": "minute", "hour": "hour", "day": "day"}
@@ -48,15 +49,21 @@ def latency_histogram(parsed: DataFrame, grain: str = "minute",
             .agg(F.count(F.lit(1)).alias("c")))
 
 
-def latency_from_histogram(hist: DataFrame, time_col: str = "t_min") -> DataFrame:
-    """p50 / p95 per ``(t_min, ns, lane)`` from a (possibly unmerged) histogram."""
-    out = histogram_percentiles(hist, [time_col, "ns", "lane"], {"p50_ms": 0.5, "p95_ms": 0.95})
+def latency_from_histogram(hist: DataFrame, time_col: str = "t_min", capped: bool = True) -> DataFrame:
+    """p50 / p95 per ``(t_min, ns, lane)`` from a (possibly unmerged) histogram.
+
+    Capped histograms have at most ``cap + 1`` rows per group and are ranked
+    with one window per group; uncapped ones use an exact radix selection
+    that never orders a whole group in one task.
+    """
+    rank = histogram_percentiles if capped else exact_percentiles
+    out = rank(hist, [time_col, "ns", "lane"], {"p50_ms": 0.5, "p95_ms": 0.95})
     return out.select(time_col, "ns", "lane", "p50_ms", "p95_ms")
 
 
 def fact_latency_minute(parsed: DataFrame, cap_ms: int | None = DEFAULT_CAP_MS) -> DataFrame:
     """Median and 95th-percentile ingest lag per ingest minute, ns and lane."""
-    return latency_from_histogram(latency_histogram(parsed, "minute", cap_ms))
+    return latency_from_histogram(latency_histogram(parsed, "minute", cap_ms), capped=cap_ms is not None)
 
 
 def fact_latency_rollup(hist: DataFrame, grain: str = "hour") -> DataFrame:
@@ -129,9 +136,18 @@ def fact_ticket_resolution_time(parsed: DataFrame) -> DataFrame:
     done = (tickets.filter(F.col("st") == "done").join(opened, ["ns", "event_id"])
             .filter(F.col("ts_event") >= F.col("opened"))
             .groupBy("ns", "event_id", "opened").agg(F.min("ts_event").alias("done")))
-    minutes = (F.unix_micros(F.col("done")) - F.unix_micros(F.col("opened"))) / F.lit(60_000_000.0)
-    return (done.groupBy("ns")
-            .agg(F.count(F.lit(1)).alias("tickets"), F.median(minutes).alias("median_minutes")))
+    # The median (mean of the two middle values for an even count) is read by
+    # exact rank selection over a histogram of durations, so a namespace with
+    # very many tickets is never held in one task.
+    hist = reliable_checkpoint(
+        done.groupBy("ns", (F.unix_micros("done") - F.unix_micros("opened")).alias("us"))
+            .agg(F.count(F.lit(1)).alias("c")))
+    totals = hist.groupBy("ns").agg(F.sum("c").alias("tickets"))
+    targets = (totals.select("ns", F.lit("lo").alias("name"), F.expr("div(tickets - 1, 2)").alias("rank"))
+               .unionByName(totals.select("ns", F.lit("hi").alias("name"), F.expr("div(tickets, 2)").alias("rank"))))
+    middle = rank_select(hist, ["ns"], targets, "us", "c").groupBy("ns").agg(
+        (F.sum("us") / F.lit(2.0) / F.lit(60_000_000.0)).alias("median_minutes"))
+    return totals.join(middle, "ns").select("ns", F.col("tickets").cast("long"), "median_minutes")
 
 
 ENTITY_COLUMNS = ["ns", "event_id", "ts_event", "ts_ingest", "event_type", "op", "status", "message"]

@@ -72,3 +72,22 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used before a plan reads the same intermediate result several times
+    (multi-pass algorithms): the passes read the stored copy instead of
+    recomputing it, and the copy survives executor loss because it lives in
+    the folder named by ``spark.checkpoint.dir``.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            shared_dir(spark, "checkpoint")
+            root = spark.conf.get("spark.checkpoint.dir")
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

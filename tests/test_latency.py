@@ -68,3 +68,34 @@ def test_histogram_percentiles_sums_duplicates(spark):
     hist = spark.createDataFrame([("a", 1, 2), ("a", 1, 3), ("a", 9, 1)], "k string, lag_ms long, c long")
     row = histogram_percentiles(hist, ["k"], {"p50": 0.5}, n_col="n").first()
     assert (row.n, row.p50) == (6, 1)
+
+
+def test_exact_percentiles_match_brute_force_on_a_hot_group(spark):
+    import random
+    from eventloom.functions.quantiles import exact_percentiles
+    rng = random.Random(2)
+    rows = [("hot", rng.choice([rng.randint(0, 10**12), rng.randint(0, 90), 65_535, 65_536]), 1) for _ in range(3000)]
+    rows += [("cold", 5, 1), ("cold", 2**47, 2)]
+    hist = spark.createDataFrame(rows, "k string, lag_ms long, c long")
+    got = {r.k: (r.n, r.p50, r.p95, r.p99) for r in
+           exact_percentiles(hist, ["k"], {"p50": 0.5, "p95": 0.95, "p99": 0.99}, n_col="n").collect()}
+    for k in ("hot", "cold"):
+        vals = sorted(v for kk, lag, c in rows if kk == k for v in [lag] * c)
+        n = len(vals)
+        assert got[k] == (n, vals[n * 5000 // 10000], vals[n * 9500 // 10000], vals[n * 9900 // 10000])
+
+
+def test_ticket_resolution_median_averages_the_middle_pair(spark):
+    t = lambda minutes: dt.datetime(2026, 3, 1) + dt.timedelta(minutes=minutes)
+    rows = []
+    for i, (open_at, done_at) in enumerate([(0, 10), (0, 20), (5, 45), (0, 100)]):
+        rows += [(t(open_at), "ns", f"T-{i}", "Open "), (t(done_at), "ns", f"T-{i}", " Done ")]
+    rows += [(t(0), "ns", "T-9", "open"), (t(50), "ns", "T-8", "done")]      # unresolved, never opened
+    rows += [(t(30), "ns", "T-7", "done"), (t(40), "ns", "T-7", "open"), (t(60), "ns", "T-7", "done")]
+    parsed = spark.createDataFrame([(a, "ticket_transition", b, c, d) for a, b, c, d in rows],
+                                   "ts_event timestamp, event_type string, ns string, event_id string, status string")
+    row = facts.fact_ticket_resolution_time(parsed).first()
+    # Durations 10, 20, 40, 100 and 20 (T-7) -> sorted 10, 20, 20, 40, 100: median 20.
+    assert (row.ns, row.tickets, row.median_minutes) == ("ns", 5, 20.0)
+    even = parsed.filter(F.col("event_id") != "T-7")
+    assert facts.fact_ticket_resolution_time(even).first().median_minutes == 30.0
