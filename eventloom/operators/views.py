@@ -35,7 +35,7 @@ def payload_text(field: str, col: str = "payload_json") -> Column:
 
 
 def vw_events(parsed: DataFrame) -> DataFrame:
-    """Ten-column event contract without the payload."""
+    """Ten-column event view without the payload."""
     return parsed.select(
         "ts_event", "ts_ingest", "source", "ns", "event_type", "op",
         F.coalesce("status", F.lit("")).alias("status"),

@@ -87,7 +87,7 @@ REFERENCE_SQL = {
     "service_daily_scorecard": "service_daily_scorecard",
 }
 
-# Results that are ordered by contract.
+# Results whose row order is part of the answer.
 ORDERED = {"export_events_csv"}
 
 

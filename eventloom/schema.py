@@ -1,4 +1,4 @@
-"""Schemas and column contracts shared by the operators."""
+"""Schemas and column layouts shared by the operators."""
 
 from __future__ import annotations
 

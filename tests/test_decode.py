@@ -34,6 +34,7 @@ def test_time_formats(spark):
 
 
 def test_rejects_and_reasons(spark):
+    # Deliberately broken values, made up for the test.
     raw = Raw()
     good = envelope("2026-03-01T12:00:00Z")
     for value in [None, "", "   ", '{"ts_event": "2026-03-01T12:00', "[1]", "null", '"text"', "123", "hello",
@@ -51,7 +52,8 @@ def test_rejects_and_reasons(spark):
 
 def test_envelope_fields(spark):
     raw = Raw()
-    # A numeric event id, upper-case severity, a payload sent as JSON text, extra fields.
+    # Made-up message: a numeric event id, upper-case severity, a payload sent
+    # as JSON text and extra fields.
     value = json.dumps({"ts_event": 1772323730896, "source": "teams", "event_type": "comment", "ns": "teams",
                         "event_id": 700000000359, "severity": "WARN", "op": "c", "extra": {"x": 1},
                         "payload": json.dumps({"status": "", "message": "see MOB-1 🔥", "n": 2})})
