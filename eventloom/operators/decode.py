@@ -72,15 +72,16 @@ def spread(raw: DataFrame) -> DataFrame:
 
     A raw table stored as one large Parquet row group scans as a single task;
     JSON decoding would then run on one core.  Only in that case the records
-    are redistributed round-robin before decoding.  A table of many files or
-    row groups (any production-size input) already has more splits than cores
-    and is left alone, so no extra shuffle is added at scale.
+    are redistributed before decoding, hash-partitioned on the record key so
+    that removing copies later needs no second shuffle.  A table of many
+    files or row groups (any production-size input) already has more splits
+    than cores and is left alone, so no extra shuffle is added at scale.
     """
     if raw.isStreaming:
         return raw
     cores = raw.sparkSession.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
+        return raw.repartition(cores, *RECORD_KEY)
     return raw
 
 
@@ -88,12 +89,11 @@ def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record key.
 
     Copies of a record are identical rows, so any one of them is kept.  The
-    rows are hash-partitioned on the key first: the key is unique per
-    record, so no task gets a hot key, and the de-duplication then needs a
-    single sort inside each partition instead of a sort on both sides of the
-    shuffle (its buffers hold text, so Spark aggregates it by sorting).
+    key is unique per record, so the shuffle on it has no hot key; input that
+    is already partitioned on the key (see :func:`spread`) is not shuffled
+    again.
     """
-    return df.repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)
+    return df.dropDuplicates(RECORD_KEY)
 
 
 def decode_records(raw: DataFrame, registry: DataFrame, dedupe: bool = False) -> DataFrame:
