@@ -28,21 +28,43 @@ def ts(value) -> Column | None:
     return F.lit(str(value)).cast("timestamp")
 
 
-def time_filter(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
-    """Inclusive range on ``column``; a missing end is open."""
+def _date_partition(df: DataFrame, date_col: str | None) -> str | None:
+    """The date partition column to prune on: ``date_col``, or ``d`` when a
+    stored table carries it (``d`` is always the date of the bucket column)."""
+    if date_col:
+        return date_col
+    return "d" if "d" in df.columns else None
+
+
+def time_filter(df: DataFrame, column: str, start=None, end=None, date_col: str | None = None) -> DataFrame:
+    """Inclusive range on ``column``; a missing end is open.
+
+    On a stored table partitioned by the date of ``column`` the same range is
+    also stated on the partition column, so partitions outside it are pruned
+    before any file is read (a timestamp filter alone cannot prune them).
+    """
     cond = F.lit(True)
     start, end = ts(start), ts(end)
+    part = _date_partition(df, date_col)
     if start is not None:
         cond = cond & (F.col(column) >= start)
+        if part:
+            cond = cond & (F.col(part) >= F.to_date(start))
     if end is not None:
         cond = cond & (F.col(column) <= end)
+        if part:
+            cond = cond & (F.col(part) <= F.to_date(end))
     return df.filter(cond)
 
 
-def since(df: DataFrame, column: str, as_of, hours: float) -> DataFrame:
-    """Look-back with no upper bound: ``column >= as_of - hours``."""
+def since(df: DataFrame, column: str, as_of, hours: float, date_col: str | None = None) -> DataFrame:
+    """Look-back with no upper bound: ``column >= as_of - hours`` (pruning date partitions too)."""
     lo = ts(as_of) - F.expr(f"INTERVAL {int(hours * 3600)} SECONDS")
-    return df.filter(F.col(column) >= lo)
+    cond = F.col(column) >= lo
+    part = _date_partition(df, date_col)
+    if part:
+        cond = cond & (F.col(part) >= F.to_date(lo))
+    return df.filter(cond)
 
 
 def events_by(counts: DataFrame, dim: str, start=None, end=None) -> DataFrame:

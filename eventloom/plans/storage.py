@@ -59,7 +59,9 @@ def raw_to_top_namespaces(spark: SparkSession, tables_dir: str, as_of=None, k: i
     ctx = JobContext(spark, tables_dir)
     out = shared_dir(spark, "top-ns")
     maintenance.write_fact_by_day(ctx.counts, f"{out}/fact_events_minute")
-    stored = spark.read.parquet(f"{out}/fact_events_minute").select(*COUNT_COLUMNS)
+    # The stored counts keep their date partition column, so the look-back
+    # prunes whole days before reading.
+    stored = spark.read.parquet(f"{out}/fact_events_minute")
     return panels.top_noisy_namespaces(stored, ctx.as_of(as_of), k)
 
 

@@ -84,3 +84,14 @@ def test_merged_counts_sum_lanes(spark):
                                            "t_min timestamp, ns string, event_type string, op string, c long")}
     got = sorted((r.lane, r.c) for r in facts.merged_counts(per_lane).collect())
     assert got == [("a", 3), ("b", 5)]
+
+
+def test_lookback_on_stored_counts_prunes_date_partitions(spark, scratch):
+    from eventloom.operators import maintenance
+    maintenance.write_fact_by_day(_counts(spark), f"{scratch}/counts")
+    stored = spark.read.parquet(f"{scratch}/counts")
+    df = panels.top_noisy_namespaces(stored, dt.datetime(2026, 3, 1, 13), k=10)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(d" in plan
+    got = {r.ns: r.events_24h for r in df.collect()}
+    assert got == {"a": 5, "b": 5, "c": 7}
