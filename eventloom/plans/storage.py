@@ -41,12 +41,14 @@ def ingest_lanes_batch(spark: SparkSession, tables_dir: str, out: str | None = N
 
 def raw_landing(spark: SparkSession, tables_dir: str, as_of=None, ttl_days: int = 3,
                 out: str | None = None) -> DataFrame:
+    """Land every raw record untouched by arrival date; keep the last ``ttl_days`` days."""
     ctx = JobContext(spark, tables_dir)
     out = out or shared_dir(spark, "landing")
     return landing.land_raw(spark, ctx.tables.lane_messages(), out, ctx.as_of(as_of), ttl_days)
 
 
 def export_events_csv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Export parsed events as ordered headerless CSV and read the export back."""
     ctx = JobContext(spark, tables_dir)
     out = out or shared_dir(spark, "export")
     sinks.export_events_csv(ctx.parsed, out)
@@ -66,10 +68,12 @@ def raw_to_top_namespaces(spark: SparkSession, tables_dir: str, as_of=None, k: i
 
 
 def build_fact(spark: SparkSession, tables_dir: str, spec: specs.FactSpec = specs.EVENTS_MINUTE) -> DataFrame:
+    """Build a fact from a declarative spec (by default the minute-count fact)."""
     return specs.build_fact(JobContext(spark, tables_dir).parsed, spec)
 
 
 def apply_retention(spark: SparkSession, tables_dir: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Expire parsed rows and facts past their time to live; report rows kept and removed."""
     ctx = JobContext(spark, tables_dir)
     out = out or shared_dir(spark, "retention")
     parsed = ctx.parsed.persist()
@@ -115,6 +119,7 @@ def backfill_window(spark: SparkSession, tables_dir: str, start_day=None, end_da
 
 def backfill_full(spark: SparkSession, tables_dir: str, spec: specs.FactSpec = specs.EVENTS_MINUTE,
                   out: str | None = None) -> DataFrame:
+    """Empty a fact and write it again from all parsed events, when its spec allows it."""
     ctx = JobContext(spark, tables_dir)
     out = out or shared_dir(spark, "backfill-full")
     path = f"{out}/{spec.name}"
@@ -139,6 +144,7 @@ def qa_snapshot_diff(spark: SparkSession, tables_dir: str, expected_path: str |
 
 
 def ingest_cdc_changes(spark: SparkSession, tables_dir: str, collections=cdc.DEFAULT_COLLECTIONS) -> DataFrame:
+    """Change records of the listed collections as parsed events, tombstones dropped."""
     return cdc.cdc_to_envelope(JobContext(spark, tables_dir).tables.cdc_changes(), collections)
 
 
