@@ -31,10 +31,25 @@ def retained(df: DataFrame, as_of: Column, ttl_days: int) -> DataFrame:
     return df.filter(F.date_add("d", ttl_days) > F.to_date(as_of))
 
 
+def append_new_records(spark: SparkSession, raw: DataFrame, path: str) -> None:
+    """Append the records of ``raw`` whose key is not stored yet for its arrival date.
+
+    Safe to repeat: a retried or replayed load finds its records stored and
+    appends nothing.
+    """
+    staged = raw.withColumn("d", F.to_date("ts_ingest")).dropDuplicates(RECORD_KEY)
+    _append_missing(spark, staged, path)
+
+
 def land_raw(spark: SparkSession, raw: DataFrame, path: str, as_of: Column, ttl_days: int = 3) -> DataFrame:
     """Append new raw records to the landing at ``path``; return the retained landing."""
     staged = raw.withColumn("d", F.to_date("ts_ingest"))
     staged = retained(staged, as_of, ttl_days).dropDuplicates(RECORD_KEY)
+    _append_missing(spark, staged, path)
+    return retained(spark.read.parquet(path), as_of, ttl_days).select(*LANDING_COLUMNS)
+
+
+def _append_missing(spark: SparkSession, staged: DataFrame, path: str) -> None:
     if _exists(spark, path):
         # Only the arrival dates of this load can hold its records again.
         days = [r[0] for r in staged.select("d").distinct().collect()]
@@ -42,4 +57,20 @@ def land_raw(spark: SparkSession, raw: DataFrame, path: str, as_of: Column, ttl_
         staged = staged.join(stored, [*RECORD_KEY, "d"], "left_anti")
     (staged.select(*LANDING_COLUMNS).repartitionByRange("d", *RECORD_KEY)
         .write.mode("append").partitionBy("d").parquet(path))
-    return retained(spark.read.parquet(path), as_of, ttl_days).select(*LANDING_COLUMNS)
+
+
+def start_landing_stream(spark: SparkSession, raw_stream: DataFrame, path: str, checkpoint: str,
+                         available_now: bool = True):
+    """Land a stream of raw records, micro-batch by micro-batch.
+
+    Each batch appends only records not stored yet for their arrival date,
+    so copies delivered in later batches and retried batches store nothing
+    twice, and no record is dropped for arriving late.
+    """
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        append_new_records(batch.sparkSession, batch, path)
+
+    writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land_batch)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
