@@ -136,15 +136,21 @@ def decode_records(raw: DataFrame, registry: DataFrame, dedupe: bool = False) ->
 
 
 def parsed_events(decoded: DataFrame) -> DataFrame:
-    """Accepted rows in the parsed-table layout, one per record."""
-    return distinct_records(decoded.filter(F.col("reject_reason").isNull()).select(*PARSED_COLUMNS))
+    """Accepted rows in the parsed-table layout, one per record.
+
+    Copies are collapsed before filtering on the reject reason: the reason
+    is a JSON parse, and a filter placed earlier would be pushed down to the
+    scan, ahead of the shuffle that spreads the decoding over all cores.
+    """
+    deduped = distinct_records(decoded.select(*PARSED_COLUMNS, "reject_reason"))
+    return deduped.filter(F.col("reject_reason").isNull()).select(*PARSED_COLUMNS)
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:
     """Quarantined rows with their reason and the untouched value, one per record."""
-    return distinct_records(decoded.filter(F.col("reject_reason").isNotNull()).select(
-        *RECORD_KEY, "lane", "version", "msg_key", "ts_ingest", "value",
-        F.col("reject_reason").alias("reason")))
+    deduped = distinct_records(decoded.select(
+        *RECORD_KEY, "lane", "version", "msg_key", "ts_ingest", "value", "reject_reason"))
+    return deduped.filter(F.col("reject_reason").isNotNull()).withColumnRenamed("reject_reason", "reason")
 
 
 def parse_lanes(raw: DataFrame, registry: DataFrame) -> DataFrame:

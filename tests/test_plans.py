@@ -20,8 +20,12 @@ def test_core_jobs_have_no_python_udfs(spark, data_root):
 def test_counts_scan_reads_only_needed_columns(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     plan = _plan(jobs.fact_events_minute(spark, tables))
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "lane_messages" in line]
-    assert scans and all("msg_key" not in line for line in scans)
+    lines = plan.splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "lane_messages" in line]
+    assert scans and all("msg_key" not in lines[i] for i in scans)
+    # No JSON parsing is pushed down next to the scan: decoding happens once,
+    # after the input is spread over all cores.
+    assert all("from_json" not in lines[i] and "CASE WHEN" not in lines[i] for i in scans)
 
 
 def test_registry_is_broadcast(spark, data_root):
