@@ -101,3 +101,18 @@ def test_snapshot_diff_reports_surplus_both_ways(spark):
     got = sorted((r.side, json.loads(r.row_json)["n"], r.n) for r in quality.qa_snapshot_diff(a, e).collect())
     assert got == [("extra", 1, 1), ("extra", 2, 1), ("missing", 3, 1)]
     assert quality.qa_snapshot_diff(a, a).count() == 0
+
+
+def test_jobs_read_a_stored_parsed_table(spark, data_root, tmp_path):
+    from eventloom.plans import jobs, storage
+    src = os.path.join(data_root, "sf0.001")
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in ("lane_messages", "lane_registry", "service_aliases"):
+        os.symlink(os.path.join(src, f"{name}.parquet"), tables / f"{name}.parquet")
+    from_raw = sorted(map(tuple, jobs.fact_events_minute(spark, str(tables)).collect()))
+    storage.ingest_lanes_batch(spark, str(tables), out=str(tables))
+    files = jobs.fact_events_minute(spark, str(tables)).inputFiles()
+    assert files and all("/parsed/" in f for f in files)
+    assert sorted(map(tuple, jobs.fact_events_minute(spark, str(tables)).collect())) == from_raw
+    assert jobs.fact_mttd(spark, str(tables)).count() == jobs.fact_mttd(spark, src).count()
