@@ -47,19 +47,38 @@ def series_counts(parsed: DataFrame, grain_minutes: int, keys: list[str] = ()) -
                  *[F.sum(s).cast("long").alias(s) for s in SERIES]))
 
 
+def time_spine(lo: Column, hi: Column, bounds: DataFrame, grain_minutes: int) -> DataFrame:
+    """Every ``grain_minutes`` bucket start from ``lo`` to ``hi`` (both aligned buckets).
+
+    Built in two levels so that no single task generates a long spine: the
+    days of the range come from one small row, are spread over the cluster,
+    and each day then generates its own buckets.
+    """
+    secs = grain_minutes * 60
+    lo_s, hi_s = F.unix_seconds(lo), F.unix_seconds(hi)
+    days = bounds.select(lo_s.alias("__lo"), hi_s.alias("__hi"),
+                         F.explode(F.sequence(F.floor(lo_s / 86400), F.floor(hi_s / 86400))).alias("__day"))
+    days = days.repartition(max(1, days.sparkSession.sparkContext.defaultParallelism))
+    first = F.greatest(F.ceil(F.col("__day") * 86400 / F.lit(secs)) * secs, F.col("__lo"))
+    last = F.least(F.floor((F.col("__day") * 86400 + 86399) / F.lit(secs)) * secs, F.col("__hi"))
+    buckets = days.select(F.explode(F.when(first <= last, F.sequence(first, last, F.lit(secs).cast("long"))))
+                          .alias("__s"))
+    return buckets.select(F.timestamp_seconds("__s").alias("t"))
+
+
 def align_series(parsed: DataFrame, grain_minutes: int = 5, start=None, end=None) -> DataFrame:
     """One row per bucket from ``start`` to ``end``, every series a zero-filled column.
 
-    Open ends default to the first and last event buckets.  The spine is a
-    generated sequence of buckets (its length is the time span over the
-    grain, independent of data volume), left-joined to the per-bucket counts.
+    Open ends default to the first and last event buckets.  The spine's
+    length is the time span over the grain, independent of data volume, and
+    it is generated day by day in parallel (see :func:`time_spine`), then
+    left-joined to the per-bucket counts.
     """
     counts = series_counts(parsed, grain_minutes)
-    step = F.make_dt_interval(mins=F.lit(grain_minutes))
     bounds = counts.agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
     lo = grain_bucket(start, grain_minutes) if start is not None else F.col("lo")
     hi = grain_bucket(end, grain_minutes) if end is not None else F.col("hi")
-    spine = bounds.select(F.explode(F.when(lo <= hi, F.sequence(lo, hi, step))).alias("t"))
+    spine = time_spine(lo, hi, bounds, grain_minutes)
     return (spine.join(counts, "t", "left")
             .select("t", *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in SERIES]))
 

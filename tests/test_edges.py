@@ -51,3 +51,24 @@ def test_unknown_service_keeps_the_alert(spark):
     got = {r.event_id: (r.service, r.team, r.tier) for r in
            joins.alerts_dim_service(_parse(spark, raw), aliases, catalog).collect()}
     assert got == {"A-1": ("nowhere-svc", None, None), "A-2": ("payments", "team-a", 1)}
+
+
+def test_align_series_spine_with_odd_grain_and_range(spark):
+    from eventloom.operators import features
+    raw = Raw()
+    raw.add("mongodb_cdc", envelope("2026-03-01T23:50:00Z", severity="error"), "2026-03-01T23:50:01")
+    raw.add("mongodb_cdc", envelope("2026-03-02T00:20:00Z", event_id="o-2"), "2026-03-02T00:20:01")
+    parsed = _parse(spark, raw)
+    start, end = dt.datetime(2026, 3, 1, 23, 30), dt.datetime(2026, 3, 2, 0, 30)
+    rows = features.align_series(parsed, 7, panels.ts(start), panels.ts(end)).orderBy("t").collect()
+    step = 7 * 60
+    epoch = dt.datetime(1970, 1, 1)
+    first = epoch + dt.timedelta(seconds=((start - epoch).total_seconds() // step) * step)
+    last = epoch + dt.timedelta(seconds=((end - epoch).total_seconds() // step) * step)
+    expected = []
+    t = first
+    while t <= last:
+        expected.append(t)
+        t += dt.timedelta(seconds=step)
+    assert [r.t for r in rows] == expected
+    assert sum(r.errors for r in rows) == 1 and all(r.deploys == 0 for r in rows)
