@@ -72,3 +72,28 @@ def test_align_series_spine_with_odd_grain_and_range(spark):
         t += dt.timedelta(seconds=step)
     assert [r.t for r in rows] == expected
     assert sum(r.errors for r in rows) == 1 and all(r.deploys == 0 for r in rows)
+
+
+def test_canonical_service_rules(spark):
+    from eventloom.operators import dims
+    raw = Raw()
+    # Made-up payloads exercising each candidate source of the service name.
+    cases = [
+        dict(service="Pay-Checkout", labels={"app": "cart"}),          # payload.service wins (any alias kind)
+        dict(labels={"app": "Checkout", "env": "stage"}),              # label alias differs from another only by case
+        dict(repo="mono/search"),                                      # repo alias
+        dict(host="pay-api-12.prod.corp.invalid"),                     # host prefix without -digits
+        dict(host="unknown-77.dev.corp"),                              # unmapped host: lower-cased name, env from host
+        dict(account_id="1234", region="eu-west-1"),                   # nothing names a service
+    ]
+    for i, extra in enumerate(cases):
+        raw.add("cloudtrail_api", envelope("2026-03-01T12:00:00Z", "api_call", "ct", f"e-{i}", **extra),
+                "2026-03-01T12:00:01")
+    aliases = spark.createDataFrame(
+        [("Pay-Checkout", "repo", "payments"), ("Checkout", "label", "checkout"), ("checkout", "label", "checkout"),
+         ("cart", "label", "cart"), ("mono/search", "repo", "search"), ("pay-api", "host", "payments")],
+        "alias string, kind string, service string")
+    got = {r.kafka_offset: (r.service, r.env, r.account_id, r.region)
+           for r in dims.canonical_dims(_parse(spark, raw), aliases).collect()}
+    assert got == {0: ("payments", "", "", ""), 1: ("checkout", "stage", "", ""), 2: ("search", "", "", ""),
+                   3: ("payments", "prod", "", ""), 4: ("unknown", "dev", "", ""), 5: ("", "", "1234", "eu-west-1")}
