@@ -97,3 +97,20 @@ def test_canonical_service_rules(spark):
            for r in dims.canonical_dims(_parse(spark, raw), aliases).collect()}
     assert got == {0: ("payments", "", "", ""), 1: ("checkout", "stage", "", ""), 2: ("search", "", "", ""),
                    3: ("payments", "prod", "", ""), 4: ("unknown", "dev", "", ""), 5: ("", "", "1234", "eu-west-1")}
+
+
+def test_quality_check_semantics(spark):
+    t = lambda d, h=0, m=0: dt.datetime(2026, 3, d, h, m)
+    counts = spark.createDataFrame(
+        [(t(10), "a", "x", "c", "l1", 4), (t(2), "a", "x", "c", "l1", 2), (t(12), "", "x", "c", "l2", 3)],
+        "t_min timestamp, ns string, event_type string, op string, lane string, c long")
+    as_of = F.lit(t(14)).cast("timestamp")
+    drift = {r.subject: (r.observed, r.passed) for r in quality.qa_drift(counts, as_of).collect()}
+    assert drift == {"l1": (1.0, False), "l2": (None, False)}
+    hygiene = {r.subject: r.observed for r in quality.qa_dim_hygiene(counts).collect()}
+    assert hygiene == {"ns": 1.0, "event_type": 0.0, "op": 0.0, "lane": 0.0}
+    parsed = spark.createDataFrame([(t(14, 0, 55), "l1"), (t(14, 0, 56), "l1")], "ts_ingest timestamp, source string")
+    recent = spark.createDataFrame([(t(14, 0, 55), "n", "x", "c", "l1", 1)], counts.schema)
+    rec = {r.subject: (r.observed, r.threshold, r.passed)
+           for r in quality.qa_ingest_reconcile(parsed, recent, F.lit(t(14, 1, 0)).cast("timestamp")).collect()}
+    assert rec == {"l1": (2.0, 1.0, False)}
