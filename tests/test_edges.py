@@ -114,3 +114,23 @@ def test_quality_check_semantics(spark):
     rec = {r.subject: (r.observed, r.threshold, r.passed)
            for r in quality.qa_ingest_reconcile(parsed, recent, F.lit(t(14, 1, 0)).cast("timestamp")).collect()}
     assert rec == {"l1": (2.0, 1.0, False)}
+
+
+def test_ticket_link_semantics(spark):
+    raw = Raw()
+    # Made-up tickets, commits and chat lines.
+    raw.add("jira_events", envelope("2026-03-01T10:00:00Z", "ticket_transition", "pay", "PAY-1", status="Open"), "2026-03-01T10:00:01")
+    raw.add("jira_events", envelope("2026-03-01T11:00:00Z", "ticket_transition", "pay", "PAY-1", op="u", status="Done"), "2026-03-01T11:00:01")
+    raw.add("git_events", envelope("2026-03-01T10:30:00Z", "commit", "git", "sha1", message="PAY-1: fix, see pay-1 and OPS-9",
+                                   commit_sha="sha1", ticket_id="PAY-1", author="dev1"), "2026-03-01T10:30:01")
+    raw.add("git_events", envelope("2026-03-01T10:40:00Z", "commit", "git", "sha2", message="no ticket",
+                                   commit_sha="sha2", ticket_id="", author="dev2"), "2026-03-01T10:40:01")
+    raw.add("git_events", envelope("2026-03-01T10:50:00Z", "commit", "git", "sha1", message="PAY-1 again",
+                                   commit_sha="sha1", ticket_id="PAY-1", author="dev1"), "2026-03-01T10:50:01")
+    raw.add("teams_messages", envelope("2026-03-01T10:45:00Z", "comment", "teams", "7", message="PAY-1 PAY-1 and OPS-9"),
+            "2026-03-01T10:45:01")
+    parsed = _parse(spark, raw)
+    assert [(r.ticket_id, r.commits) for r in joins.fact_commits_per_ticket(parsed).collect()] == [("PAY-1", 1)]
+    assert [(r.ticket_id, r.comments) for r in joins.comments_per_ticket(parsed).collect()] == [("PAY-1", 1)]
+    pairs = joins.git_jira_join(parsed, F.lit(dt.datetime(2026, 3, 2)).cast("timestamp")).collect()
+    assert len(pairs) == 4 and {r.commit_sha for r in pairs} == {"sha1"}
