@@ -134,3 +134,29 @@ def test_ticket_link_semantics(spark):
     assert [(r.ticket_id, r.comments) for r in joins.comments_per_ticket(parsed).collect()] == [("PAY-1", 1)]
     pairs = joins.git_jira_join(parsed, F.lit(dt.datetime(2026, 3, 2)).cast("timestamp")).collect()
     assert len(pairs) == 4 and {r.commit_sha for r in pairs} == {"sha1"}
+
+
+def test_entropy_anomalies_and_surprisal_laws(spark):
+    t = lambda h, m=0: dt.datetime(2026, 3, 1, h, m)
+    counts = spark.createDataFrame(
+        [(t(0), "a", "x", "c", "l", 5), (t(1), "b", "x", "c", "l", 3), (t(1, 5), "b", "y", "u", "l", 3)],
+        "t_min timestamp, ns string, event_type string, op string, lane string, c long")
+    ent = {(r.t.hour, r.ns): (r.events, r.entropy_bits) for r in facts.event_entropy(counts).collect()}
+    assert ent == {(0, "a"): (5, 0.0), (1, "b"): (6, 1.0)}
+
+    hourly = spark.createDataFrame([(t(h), "n", "x", "c", "l", c) for h, c in [(0, 10), (1, 10), (2, 12), (5, 40)]],
+                                   counts.schema)
+    rows = {r.t.hour: (r.volume, r.zscore, r.anomaly) for r in features_volume(hourly).collect()}
+    assert rows[0] == (10, None, None) and rows[1] == (10, None, None)     # fewer than two earlier buckets / flat
+    assert rows[3][0] == 0 and rows[4][0] == 0                                # missing hours count as 0
+    assert rows[5][2] is True
+
+    parsed = spark.createDataFrame([(t(1), "n", "x", "c", "s"), (t(2), "n", "x", "c", "s"), (t(2), "m", "y", "u", "")],
+                                   "ts_ingest timestamp, ns string, event_type string, op string, status string")
+    scores = facts.surprisal_scores(parsed, F.lit(t(3)).cast("timestamp")).collect()
+    assert all(r.surprisal >= 0 for r in scores) and len(scores) == 2
+
+
+def features_volume(counts):
+    from eventloom.operators import features
+    return features.volume_anomalies(counts, trailing=24, z=3.0)
