@@ -160,3 +160,23 @@ def test_entropy_anomalies_and_surprisal_laws(spark):
 def features_volume(counts):
     from eventloom.operators import features
     return features.volume_anomalies(counts, trailing=24, z=3.0)
+
+
+def test_lead_time_and_detection(spark):
+    raw = Raw()
+    # Made-up commits, deploys, log errors and alerts.
+    raw.add("git_events", envelope("2026-03-01T10:00:00Z", "commit", "git", "c1", commit_sha="s1"), "2026-03-01T10:00:01")
+    raw.add("git_events", envelope("2026-03-01T11:00:00Z", "commit", "git", "c2", commit_sha="s2"), "2026-03-01T11:00:01")
+    raw.add("git_events", envelope("2026-03-01T10:30:00Z", "deploy", "deploys", "d1", commit_sha="s1"), "2026-03-01T10:30:01")
+    raw.add("git_events", envelope("2026-03-01T10:45:00Z", "deploy", "deploys", "d2", commit_sha="s1"), "2026-03-01T10:45:01")
+    raw.add("git_events", envelope("2026-03-01T10:59:00Z", "deploy", "deploys", "d3", commit_sha="s2"), "2026-03-01T10:59:01")
+    raw.add("splunk_alerts", envelope("2026-03-01T12:00:00Z", "log", "app", "l1", severity="error", service="pay"), "2026-03-01T12:00:01")
+    raw.add("splunk_alerts", envelope("2026-03-01T12:05:00Z", "log", "app", "l2", severity="error", service="pay"), "2026-03-01T12:05:01")
+    raw.add("splunk_alerts", envelope("2026-03-01T12:05:00Z", "alert", "app", "a1", severity="error", service="pay"), "2026-03-01T12:05:02")
+    raw.add("splunk_alerts", envelope("2026-03-01T13:00:00Z", "log", "app", "l3", severity="error", service="cart"), "2026-03-01T13:00:01")
+    parsed = _parse(spark, raw)
+    aliases = spark.createDataFrame([], "alias string, kind string, service string")
+    lead = {r.commit_sha: (r.deploy_ts, r.lead_minutes) for r in joins.fact_lead_time(parsed).collect()}
+    assert lead == {"s1": (dt.datetime(2026, 3, 1, 10, 30), 30.0), "s2": (None, None)}
+    mttd = {r.service: (r.errors, r.detected, r.mean_detect_s) for r in joins.fact_mttd(parsed, aliases).collect()}
+    assert mttd == {"pay": (2, 2, 150.0), "cart": (1, 0, None)}
