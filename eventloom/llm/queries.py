@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import line_dedup, mixing, packing, sharding, window_dedup
+from eventloom.llm import line_dedup, mixing, near_dedup, packing, quality_rules, sharding, vector_topk, window_dedup
 from eventloom.llm.common import read_table
 
 
@@ -34,3 +34,22 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """Words per document, how many lie in passages of 13 words of an earlier document, and the digest of the rest."""
     return window_dedup.remove_repeated_windows(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document from rules learned on the labelled ones that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    rules = quality_rules.fit_quality_rules(docs, read_table(spark, tables_dir, "labels"))
+    return quality_rules.score_documents(docs, rules).select(
+        "doc_id", quality_rules.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches among all vectors for every hundredth one."""
+    vectors = vector_topk.quantized(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    return vector_topk.top_k(vectors.filter(F.col("_id") % 100 == 0), vectors)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs, and the one of each group to keep."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2, percent=80)
