@@ -74,16 +74,18 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """Rabin-Karp hash of every run of ``length`` values, by doubling: a run of 2k is two runs of k."""
-    done, out, run, size, factor = 0, np.zeros(len(values), dtype=np.uint64), values, 1, BASE
-    while True:
+    if len(values) < length:
+        return values[:0]
+    done, out, run, size, factor = 0, values[:0], values, 1, BASE
+    while done < length:
         if length & size:
-            # put the runs of this size behind what is already covered
-            out = out[:len(run) - done] + run[done:] * np.uint64(pow(BASE, done, 2**64)) if done else run.copy()
+            # runs of this size go behind what is already covered
+            out = out[:len(run) - done] + run[done:] * np.uint64(pow(BASE, done, 2**64)) if done else run
             done += size
-        if done == length:
-            return out[:max(0, len(values) - length + 1)]
-        run = run[:-size] + run[size:] * np.uint64(factor) if len(run) > size else run[:0]
+        if done < length:
+            run = run[:-size] + run[size:] * np.uint64(factor)
         factor, size = factor * factor % 2**64, size * 2
+    return out[:len(values) - length + 1]
 
 
 def pack_ascending(values: np.ndarray) -> bytes:
