@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import line_dedup, mixing, near_dedup, packing, quality_rules, sharding, vector_topk, window_dedup
+from eventloom.llm import line_dedup, mixing, near_dedup, packing, paragraph_sketch, quality_rules, sharding, suffix_dedup, vector_topk, window_dedup
 from eventloom.llm.common import read_table
 
 
@@ -53,3 +53,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs, and the one of each group to keep."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2, percent=80)
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes per document, how many lie in 50-byte strings of an earlier document, and the digest of the rest."""
+    return suffix_dedup.remove_repeated_strings(read_table(spark, tables_dir, "documents"), length=50).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A subtractable fingerprint of each document, and how near it is to an edited version and to the next document."""
+    return paragraph_sketch.fingerprints(read_table(spark, tables_dir, "documents"))
