@@ -3,10 +3,11 @@
 A document is the set of its word shingles, and its sketch the smallest hashes
 of that set.  Inverted lists over the retained values bring documents together.
 A list for a single value would join all texts with a common phrase, so a list
-stands for three values that follow each other in the sketch: similar sets
+stands for four values that follow each other in the sketch: similar sets
 agree on most of their smallest values and so on many such runs, others on
-hardly any.  Similarity is then estimated from the sketch of the union, and
-confirmed on the full sets.
+hardly any.  The texts of lists that have the same best connected member then
+meet in one task.  There similarity is estimated from the sketch of the union
+and confirmed on the full sets, and only links that join groups are returned.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 from eventloom.llm.common import id_order
 from eventloom.llm.components import connected_components
 from eventloom.llm.text_arrays import BASE, laid_out, mixed, window_hashes, word_hashes, word_spans
-from eventloom.session import reliable_checkpoint, shared_dir
+from eventloom.session import reliable_checkpoint
 
 #: Values in a sketch, and about how many runs of them have a list.  In simulations with sets at a
 #: similarity of just 0.8 these numbers miss none of some 100,000 pairs.
 SKETCH, LISTS = 128, 48
+TASK_SHINGLES = 2_000_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -48,11 +50,11 @@ def shingle_sets(texts: pa.ChunkedArray, words: int) -> Iterator[np.ndarray]:
 def list_keys(found: np.ndarray) -> np.ndarray:
     """The inverted lists that a set is in."""
     sketch, n = found[:SKETCH], len(found)
-    keys = mixed(window_hashes(sketch, 3))
+    keys = mixed(window_hashes(sketch, 4))
     if n > LISTS:
-        # the same share of all keys for sets of the same size, chosen by the keys themselves
+        # a share of all keys that the keys themselves choose, so similar sets choose alike
         keys = keys[keys < np.uint64(int(LISTS / min(n, SKETCH) * (2**64 - 1)))]
-    if n <= 7:  # one difference can break up all runs of three
+    if n < 20:  # differences can break up all runs of four in sets below 16, and their partners have up to a quarter more
         keys = np.concatenate([keys, mixed(window_hashes(sketch, 2) + np.uint64(2))])
     return keys
 
@@ -63,15 +65,6 @@ def class_of(found: np.ndarray) -> int:
     return int(mixed(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _own_text(words: int):
-    """Only the rows whose text is of the class they stand for; other rows may share the id."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [class_of(found) == node for found, node in zip(shingle_sets(batch["text"], words), batch["_node"].to_pylist(), strict=True)]
-            yield batch.select(["_node", "text"]).filter(pa.array(own, pa.bool_()))
-    return run
-
-
 def _summaries(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,30 +80,51 @@ def _summaries(words: int):
     return run
 
 
-def _confirm(words: int, percent: int):
-    def similar(a: np.ndarray, b: np.ndarray) -> bool:
-        if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-            return False
-        union = np.sort(np.concatenate([a[:SKETCH], b[:SKETCH]]))
-        twice = union[1:] == union[:-1]
-        least = union[np.concatenate([[True], ~twice])][:SKETCH]
-        # seven standard deviations of the estimate below the limit
-        if twice[:np.searchsorted(union, least[-1], side="right") - 1].sum() < (percent / 100 - 7 * 0.5 / SKETCH**0.5) * len(least):
-            return False
-        both = np.sort(np.concatenate([a, b]))
-        shared = int((both[1:] == both[:-1]).sum())
-        return 100 * shared >= percent * (len(a) + len(b) - shared)
+def linking_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect everything that similar pairs connect.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                sets = {}
-                for node, text in (("a", "text_a"), ("b", "text_b")):
-                    new = {k: i for i, k in enumerate(part[node].to_pylist()) if k not in sets}
-                    sets |= zip(new, shingle_sets(part[text].take(pa.array(new.values(), pa.int64())), words), strict=True)
-                keep = [similar(sets[a], sets[b]) for a, b in zip(part["a"].to_pylist(), part["b"].to_pylist(), strict=True)]
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    Each set outside the group of the first one is compared with all sets that
+    are not yet in its own group, so no two groups stay apart unchecked.
+    """
+    size, flat = np.array([len(s) for s in sets]), np.concatenate(sets)
+    values = np.sort(flat)
+    values = values[np.concatenate([[True], values[1:] != values[:-1]])]
+    codes, starts = np.searchsorted(values, flat), np.cumsum(size) - size
+    small = np.arange(len(flat)) - np.repeat(starts, size) < SKETCH
+    sketch, sketch_starts = codes[small], np.cumsum(np.minimum(size, SKETCH)) - np.minimum(size, SKETCH)
+    last = np.where(size > SKETCH, sketch[sketch_starts + np.minimum(size, SKETCH) - 1], len(values))
+    least = percent / 100 - 7 * 0.5 / SKETCH**0.5  # seven standard deviations of the estimate below the limit
+    group, pairs, has = np.arange(len(sets)), [], np.zeros(len(values), dtype=bool)
+    for x in range(len(sets)):
+        open_ = group != group[x]
+        if (x and group[x] == group[0]) or not open_.any():
+            continue
+        own = codes[starts[x]:starts[x] + size[x]]
+        has[own] = True
+        # both sketches are complete up to the smaller of their last values
+        below = sketch <= last[x]
+        shared, theirs = np.add.reduceat(has[sketch] & below, sketch_starts, dtype=np.int64), np.add.reduceat(below, sketch_starts, dtype=np.int64)
+        ours = np.searchsorted(own, np.minimum(last, last[x]), side="right")
+        open_ &= shared >= least * (ours + theirs - shared)
+        if open_.any():
+            both = np.add.reduceat(has[codes], starts, dtype=np.int64)
+            for y in np.flatnonzero(open_ & (100 * both >= percent * (size + size[x] - both))):
+                if group[y] != group[x]:
+                    pairs.append((x, int(y)))
+                    group[group == group[y]] = group[x]
+        has[own] = False
+    return pairs
+
+
+def _links(words: int, percent: int):
+    def run(texts: pa.Table) -> pa.Table:
+        sets = {}
+        for node, found in zip(texts["_node"].to_pylist(), shingle_sets(texts["text"], words), strict=True):
+            if class_of(found) == node:  # rows that share an id can have other texts
+                sets[node] = found
+        nodes = sorted(sets, key=lambda node: (node != texts["_hub"][0].as_py(), node))
+        pairs = linking_pairs([sets[node] for node in nodes], percent) if len(nodes) > 1 else []
+        return pa.table({"a": pa.array([nodes[x] for x, _ in pairs], pa.int64()), "b": pa.array([nodes[y] for _, y in pairs], pa.int64())})
     return run
 
 
@@ -129,42 +143,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     if percent < 80:
         raise ValueError("the inverted lists are made for similarities of 0.8 and above")
-    session = docs.sparkSession
     rows = docs.select("doc_id", id_order(F.col("doc_id")).alias("_id"), "text")
     summaries = reliable_checkpoint(rows.mapInArrow(
         _summaries(shingle_words), "doc_id long, _id long, n_shingles long, _node long, _keys array<long>"))
-    classes = reliable_checkpoint(summaries.filter("n_shingles > 0").groupBy("_node").agg(F.min("_id").alias("_first")))
+    classes = reliable_checkpoint(summaries.filter("n_shingles > 0").groupBy("_node").agg(F.min("_id").alias("_first"), F.first("n_shingles").alias("_n")))
 
-    first_rows = summaries.join(classes.withColumnRenamed("_first", "_id"), ["_node", "_id"], "left_semi")
+    first_rows = summaries.join(classes.select("_node", F.col("_first").alias("_id")), ["_node", "_id"], "left_semi")
     keys = first_rows.select("_node", F.explode("_keys").alias("_key"))
     lists = keys.groupBy("_key").agg(F.min("_node").alias("_least"), F.max("_node").alias("_most"), F.count("*").alias("_size")).filter("_least < _most")
-    members = reliable_checkpoint(keys.join(lists.select("_key", "_size"), "_key").distinct())
-
-    wanted = members.select("_node").distinct().join(classes, "_node")
-    texts_path = f"{shared_dir(session, 'near-copies')}/texts"
-    (rows.join(wanted.withColumnRenamed("_first", "_id"), "_id").select("_node", "_id", "text")
-     .mapInArrow(_own_text(shingle_words), "_node long, text string").write.parquet(texts_path))
-    texts = session.read.schema("_node long, text string").parquet(texts_path)
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        with_a = pairs.join(texts.select(F.col("_node").alias("a"), F.col("text").alias("text_a")), "a")
-        with_b = with_a.join(texts.select(F.col("_node").alias("b"), F.col("text").alias("text_b")), "b")
-        return reliable_checkpoint(with_b.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(shingle_words, percent), "a long, b long"))
-
-    # First each list is compared with its best connected member, most often the original of all copies ...
+    members = reliable_checkpoint(keys.join(lists.select("_key", "_size"), "_key"))
+    # The best connected member of a list most often is the original of its copies.
     weight = members.groupBy("_node").agg(F.sum("_size").alias("_weight"))
-    hubs = members.join(weight, "_node").groupBy("_key").agg(F.max(F.struct("_weight", "_node")).alias("_hub")).select("_key", F.col("_hub._node").alias("b"))
-    stars = reliable_checkpoint(members.join(hubs, "_key").filter("_node != b").select(F.least("_node", "b").alias("a"), F.greatest("_node", "b").alias("b")).distinct())
-    links = confirmed(stars)
-    # ... then members of one list that are still in different groups are compared with each other.
+    hubs = members.join(weight, "_node").groupBy("_key").agg(F.max(F.struct("_weight", "_node")).alias("_hub")).select("_key", "_hub._node")
+    met = reliable_checkpoint(members.select("_key", "_node").join(hubs.withColumnRenamed("_node", "_hub"), "_key").select("_hub", "_node").distinct()
+                              .join(classes, "_node"))
+    # What is too much for one task is cut into parts, and every two parts meet in a task of their own.
+    parts = met.groupBy("_hub").agg(F.ceil(F.sum("_n") / TASK_SHINGLES).cast("int").alias("_parts"))
+    dealt = (met.join(parts, "_hub").withColumn("_i", F.pmod(F.hash("_node"), F.col("_parts")))
+             .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+             .select("_hub", F.least("_i", "_j").alias("_i"), F.greatest("_i", "_j").alias("_j"), "_node", F.col("_first").alias("_id")))
+    links = (dealt.join(rows.select("_id", "text"), "_id").select("_hub", "_i", "_j", "_node", "text")
+             .groupBy("_hub", "_i", "_j").applyInArrow(_links(shingle_words, percent), "a long, b long"))
     roots = connected_components(links)
-    placed = members.join(roots, F.col("_node") == F.col("node"), "left").select("_key", "_node", F.coalesce("root", "_node").alias("_root"))
-    mixed_lists = placed.groupBy("_key").agg((F.min("_root") < F.max("_root")).alias("_mixed"), F.count("*").alias("_n")).filter("_mixed and _n > 2").select("_key")
-    open_ = reliable_checkpoint(placed.join(mixed_lists, "_key"))
-    other = open_.select("_key", F.col("_node").alias("b"), F.col("_root").alias("_root_b"))
-    rest = (open_.withColumnRenamed("_node", "a").join(other, "_key").filter("a < b and _root != _root_b").select("a", "b").distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    roots = connected_components(links.union(confirmed(rest)))
 
     groups = classes.join(roots, F.col("_node") == F.col("node"), "left").select("_node", "_first", F.coalesce("root", "_node").alias("_root"))
     least = groups.groupBy("_root").agg(F.min("_first").alias("_component"))
