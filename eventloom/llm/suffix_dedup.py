@@ -58,7 +58,8 @@ class _Suffixes:
                 first = np.flatnonzero(new)
                 end = inside.copy()
                 end[:-1] &= (anchor[1:] != anchor[:-1]) | ~inside[1:]
-                parts.append((anchor[first] + at, first + at, np.flatnonzero(end) + at, grams[anchor[first]],
+                # chosen as the least, these hashes are small; mixed again, they fill all ranges evenly
+                parts.append((anchor[first] + at, first + at, np.flatnonzero(end) + at, mixed(grams[anchor[first]]),
                               ids[row + np.searchsorted(offsets, first, side="right") - 1]))
             at += len(data)
         self.data = np.concatenate(chunks) if chunks else np.empty(0, dtype=np.uint8)
