@@ -1,9 +1,10 @@
 """JSON decoding helpers built on Spark's native JSON reader.
 
 Spark's ``from_json`` reads the first JSON value and silently ignores
-anything after it.  Wrapping a text as ``{"v": <text>}`` makes the reader
-check the whole text: trailing garbage, truncation or bare words then mark
-the record as corrupt, while any complete JSON value parses.
+anything after it.  Wrapping a text as ``{"v": [<text>, null]}`` makes the
+reader check the whole text: trailing garbage, truncation or bare words mark the
+record as corrupt, a text that closes the wrapper itself loses the closing
+null, and one with several values has too many of them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def strip_ws(col: Column) -> Column:
 
 
 def wrapped(col: Column) -> Column:
-    return F.concat(F.lit('{"v":'), col, F.lit("}"))
+    return F.concat(F.lit('{"v":['), col, F.lit(",null]}"))
 
 
 def parse_wrapped(col: Column, value_type: T.DataType) -> Column:
@@ -32,10 +33,14 @@ def parse_wrapped(col: Column, value_type: T.DataType) -> Column:
     not one complete JSON value (or does not fit the type).
     """
     schema = T.StructType([
-        T.StructField("v", value_type),
+        T.StructField("v", T.ArrayType(value_type)),
         T.StructField(CORRUPT, T.StringType()),
     ])
-    return F.from_json(wrapped(col), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    parsed = F.from_json(wrapped(col), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+                                                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = parsed[CORRUPT].isNull() & (F.size(parsed["v"]) == 2) & F.get(parsed["v"], F.lit(1)).isNull()
+    return F.struct(F.when(whole, F.get(parsed["v"], F.lit(0))).alias("v"),
+                    F.when(col.isNotNull() & ~F.coalesce(whole, F.lit(False)), col).alias(CORRUPT))
 
 
 def json_object_text(col: Column) -> Column:

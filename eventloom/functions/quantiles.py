@@ -45,7 +45,6 @@ def histogram_percentiles(hist: DataFrame, keys: list[str], quantiles: dict[str,
 
 
 RADIX_BITS = 16
-RADIX_LEVELS = 3          # 48 bits: values up to 2**48 - 1 (ms: ~8,900 years; us: ~8.9 years)
 
 
 def rank_select(hist: DataFrame, keys: list[str], targets: DataFrame, value: str = "lag_ms",
@@ -53,7 +52,7 @@ def rank_select(hist: DataFrame, keys: list[str], targets: DataFrame, value: str
     """Exact value at a 0-based rank of each group, without sorting any group.
 
     ``hist`` holds ``(keys, value, count)`` rows of non-negative integer
-    values below ``2**48``; ``targets`` holds ``(keys, name, rank)``.  The
+    values; ``targets`` holds ``(keys, name, rank)``.  The
     value is found digit by digit (16 bits per pass, most significant
     first): each pass counts the rows under the digits chosen so far per
     next digit, which is at most 65,536 counts per target, and picks the digit
@@ -66,9 +65,12 @@ def rank_select(hist: DataFrame, keys: list[str], targets: DataFrame, value: str
     fanout = 1 << RADIX_BITS
     state = targets.select(*keys, "name", F.col("rank").cast("long").alias("__r"),
                            F.lit(0).cast("long").alias("__prefix"))
-    for level in range(RADIX_LEVELS):
-        shift = RADIX_BITS * (RADIX_LEVELS - level - 1)
-        rows = hist.select(*keys, F.shiftright(F.col(value), shift + RADIX_BITS).alias("__prefix"),
+    largest = hist.agg(F.max(value)).first()[0] or 0
+    levels = max(1, -(-int(largest).bit_length() // RADIX_BITS))
+    for level in range(levels):
+        shift = RADIX_BITS * (levels - level - 1)
+        chosen_so_far = F.shiftright(F.col(value), shift + RADIX_BITS) if level else F.lit(0).cast("long")
+        rows = hist.select(*keys, chosen_so_far.alias("__prefix"),
                            F.shiftright(F.col(value), shift).bitwiseAND(F.lit(fanout - 1)).alias("__digit"),
                            F.col(count).alias("__c"))
         digits = (rows.join(state, [*keys, "__prefix"])

@@ -91,9 +91,10 @@ def distinct_records(df: DataFrame) -> DataFrame:
     Copies of a record are identical rows, so any one of them is kept.  The
     key is unique per record, so the shuffle on it has no hot key; input that
     is already partitioned on the key (see :func:`spread`) is not shuffled
-    again.
+    again.  Copies share their ingest time; with it in the key, a filter on
+    the ingest time passes this step and reaches the scan.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    return df.dropDuplicates([*RECORD_KEY, "ts_ingest"])
 
 
 def decode_records(raw: DataFrame, registry: DataFrame, dedupe: bool = False) -> DataFrame:

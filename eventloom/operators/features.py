@@ -104,7 +104,7 @@ def lag_lead_features(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
 def lag_correlation(aligned: DataFrame, a: str, b: str, lags=range(-12, 13), grain_minutes: int = 5) -> DataFrame:
     """Pearson correlation of ``a(t)`` and ``b(t + lag)`` for each lag.
 
-    NULL when either side is constant over the pairs (instead of an error).
+    Lags without pairs have ``n = 0``.  NULL when either side is constant over the pairs (instead of an error).
     Each lag is one group of an algebraic aggregate, so partial aggregation
     keeps the shuffle tiny.
     """
@@ -114,10 +114,12 @@ def lag_correlation(aligned: DataFrame, a: str, b: str, lags=range(-12, 13), gra
     y = aligned.select(F.col("t").alias("__tb"), F.col(b).cast("double").alias("__b"))
     pairs = x.join(y, "__tb")
     denom = F.stddev_pop("__a") * F.stddev_pop("__b")
-    return (pairs.groupBy("lag")
+    found = (pairs.groupBy("lag")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.try_divide(F.covar_pop("__a", "__b"), F.when(denom > 0, denom)).alias("pearson"))
-            .select(F.col("lag").cast("int"), "n", "pearson"))
+            )
+    every = aligned.sparkSession.createDataFrame([(int(x),) for x in lags], "lag int")
+    return every.join(found, "lag", "left").select("lag", F.coalesce("n", F.lit(0)).alias("n"), "pearson")
 
 
 def fact_ticket_changes(parsed: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ backfills replace whole date partitions with Spark's overwrite.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import COUNT_KEYS
+from ..session import has_files
 from .specs import FactSpec
 
 
@@ -92,7 +92,7 @@ def backfill_window(spark: SparkSession, rebuilt: DataFrame, path: str, start_da
         empty = in_range.limit(0)
         while day <= end_day:
             part = f"{path.rstrip('/')}/d={day.isoformat()}"
-            if day not in present and _exists(spark, part):
+            if day not in present and has_files(spark, part):
                 empty.write.mode("overwrite").parquet(part)
             day += dt.timedelta(days=1)
     finally:
@@ -108,14 +108,6 @@ def backfill_full(spark: SparkSession, rebuilt: DataFrame, path: str, spec: Fact
         .write.mode("overwrite").partitionBy("d").parquet(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def save_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 

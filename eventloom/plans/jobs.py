@@ -313,9 +313,9 @@ def lag_lead_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lag_correlation(spark: SparkSession, tables_dir: str, a: str = "deploys", b: str = "incidents",
-                    lags=range(-12, 13), grain_minutes: int = 5) -> DataFrame:
+                    lags=range(-12, 13), grain_minutes: int = 5, start=None, end=None) -> DataFrame:
     """Pearson correlation of two aligned series at each lag."""
-    aligned = features.align_series(JobContext(spark, tables_dir).parsed, grain_minutes)
+    aligned = features.align_series(JobContext(spark, tables_dir).parsed, grain_minutes, panels.ts(start), panels.ts(end))
     return features.lag_correlation(aligned, a, b, lags, grain_minutes)
 
 

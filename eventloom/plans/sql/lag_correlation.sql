@@ -26,6 +26,6 @@ pairs AS (
     FROM aligned x CROSS JOIN range(-12, 13) l(lag)
     JOIN aligned y ON y.t = x.t + l.lag * INTERVAL 5 MINUTE
 )
-SELECT lag::INTEGER AS lag, count(*)::BIGINT AS n,
+SELECT l.lag::INTEGER AS lag, count(p.a)::BIGINT AS n,
     CASE WHEN stddev_pop(a) * stddev_pop(b) > 0 THEN covar_pop(a, b) / (stddev_pop(a) * stddev_pop(b)) END AS pearson
-FROM pairs GROUP BY lag
+FROM range(-12, 13) l(lag) LEFT JOIN pairs p ON p.lag = l.lag GROUP BY l.lag

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import decode, facts, maintenance, panels, quality, specs
 from ..schema import COUNT_COLUMNS, EVENT_VIEW_COLUMNS, PARSED_COLUMNS
-from ..session import shared_dir
+from ..session import has_files, shared_dir
 from ..sources import cdc, landing, sinks
 from ..streaming import lanes
 from .context import JobContext
@@ -24,8 +24,8 @@ from .streams import run_streams
 def ingest_lanes_batch(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Decode every lane, store parsed rows by event date and quarantine rejects.
 
-    Re-running into the same ``out`` replaces the same partitions, so the
-    stored table does not change.
+    Loads into the same ``out`` add up: each appends the records that are not
+    stored yet, so re-running one changes nothing.
     """
     ctx = JobContext(spark, tables_dir)
     out = out or shared_dir(spark, "ingest")
@@ -33,7 +33,7 @@ def ingest_lanes_batch(spark: SparkSession, tables_dir: str, out: str | None = N
     try:
         sinks.write_parsed(decode.parsed_events(decoded), f"{out}/parsed")
         rejects = decode.rejected_records(decoded).withColumn("d", F.to_date("ts_ingest"))
-        sinks.write_partitioned(rejects, f"{out}/rejects", ["d"], ["lane", "reason"])
+        landing.append_missing(spark, rejects, f"{out}/rejects", ("lane", "reason"))
     finally:
         decoded.unpersist()
     return sinks.read_parsed(spark, f"{out}/parsed")
@@ -99,15 +99,17 @@ def backfill_window(spark: SparkSession, tables_dir: str, start_day=None, end_da
                     out: str | None = None) -> DataFrame:
     """Rebuild minute counts and latency of a day range over a stored fact.
 
-    The stored fact is first built from the parsed events as they stood
-    (here: all of them); the range is then recomputed and replaced.  Open
-    range ends default to the first and last stored day.
+    A fact that ``out`` doesn't have yet is first built from all parsed events.
+    Of a stored one only the range is recomputed and replaced.  Open range ends
+    default to the first and last stored day.
     """
     ctx = JobContext(spark, tables_dir)
     out = out or shared_dir(spark, "backfill")
     counts_path, latency_path = f"{out}/fact_events_minute", f"{out}/fact_latency_minute"
-    maintenance.write_fact_by_day(ctx.counts, counts_path)
-    maintenance.write_fact_by_day(ctx.latency(), latency_path)
+    if not has_files(spark, counts_path, "d=*"):
+        maintenance.write_fact_by_day(ctx.counts, counts_path)
+    if not has_files(spark, latency_path, "d=*"):
+        maintenance.write_fact_by_day(ctx.latency(), latency_path)
     lo, hi = _day_range(spark.read.parquet(counts_path), "t_min")
     start = dt.date.fromisoformat(str(start_day)) if start_day else lo
     end = dt.date.fromisoformat(str(end_day)) if end_day else hi

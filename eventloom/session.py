@@ -7,7 +7,6 @@ for minute and day boundaries to line up with the stored data.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,23 +53,33 @@ def build_session(master: str = "local[*]", app_name: str = "eventloom",
     return ensure_utc(spark)
 
 
+def has_files(spark: SparkSession, path: str, pattern: str = "*") -> bool:
+    """Whether a folder has entries that match ``pattern``, asked of the file system that Spark itself would use."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(where) and len(fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(where, pattern))))
+
+
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
     The location comes from ``spark.checkpoint.dir`` so that it is visible to
-    every executor and survives executor loss.  When the setting is absent
-    (a local test session) a folder is created under the system temp dir and
-    recorded in the session, never overriding a configured location.
+    every executor and survives executor loss.  Only a local session may leave
+    the setting out: it gets a folder under the system temp dir, which is
+    recorded in the session.  On a cluster that would scatter the data over the
+    disks of single machines, so there a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master != "local" and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         import tempfile
         root = tempfile.mkdtemp(prefix="eventloom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(where)
     return path
 
 

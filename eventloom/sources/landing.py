@@ -8,24 +8,15 @@ stored yet for that arrival date, so re-running a load adds nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import RECORD_KEY
+from ..session import has_files
 
 LANDING_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "msg_key", "ts_ingest", "value", "d"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path) and any(n.startswith("d=") for n in os.listdir(path))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def retained(df: DataFrame, as_of: Column, ttl_days: int) -> DataFrame:
     """Rows whose arrival date is still inside the time to live."""
     return df.filter(F.date_add("d", ttl_days) > F.to_date(as_of))
@@ -38,24 +29,25 @@ def append_new_records(spark: SparkSession, raw: DataFrame, path: str) -> None:
     appends nothing.
     """
     staged = raw.withColumn("d", F.to_date("ts_ingest")).dropDuplicates(RECORD_KEY)
-    _append_missing(spark, staged, path)
+    append_missing(spark, staged.select(*LANDING_COLUMNS), path)
 
 
 def land_raw(spark: SparkSession, raw: DataFrame, path: str, as_of: Column, ttl_days: int = 3) -> DataFrame:
     """Append new raw records to the landing at ``path``; return the retained landing."""
     staged = raw.withColumn("d", F.to_date("ts_ingest"))
     staged = retained(staged, as_of, ttl_days).dropDuplicates(RECORD_KEY)
-    _append_missing(spark, staged, path)
+    append_missing(spark, staged.select(*LANDING_COLUMNS), path)
     return retained(spark.read.parquet(path), as_of, ttl_days).select(*LANDING_COLUMNS)
 
 
-def _append_missing(spark: SparkSession, staged: DataFrame, path: str) -> None:
-    if _exists(spark, path):
-        # Only the arrival dates of this load can hold its records again.
+def append_missing(spark: SparkSession, staged: DataFrame, path: str, sort_cols: tuple[str, ...] = tuple(RECORD_KEY)) -> None:
+    """Append the records whose key is not stored yet under their date ``d``; nothing stored is touched."""
+    if has_files(spark, path, "d=*"):
+        # Only the dates of this load can hold its records again.
         days = [r[0] for r in staged.select("d").distinct().collect()]
         stored = spark.read.parquet(path).filter(F.col("d").isin(days)).select(*RECORD_KEY, "d")
         staged = staged.join(stored, [*RECORD_KEY, "d"], "left_anti")
-    (staged.select(*LANDING_COLUMNS).repartitionByRange("d", *RECORD_KEY)
+    (staged.repartitionByRange("d", *sort_cols).sortWithinPartitions("d", *sort_cols)
         .write.mode("append").partitionBy("d").parquet(path))
 
 
