@@ -70,13 +70,14 @@ def peeled(cells: Column) -> Column:
             rest = _let(slots, lambda own: F.transform(state["cells"], lambda cell, i: F.when(
                 F.array_contains(own, i.cast("long")),
                 F.struct(cell["x"].bitwiseXOR(bare["x"]).alias("x"), (cell["n"] - bare["n"]).alias("n"))).otherwise(cell)))
-            return F.when(bare.isNull(), state).otherwise(F.struct(rest.cast(CELLS).alias("cells"), (state["found"] + 1).alias("found")))
+            stuck = F.struct(state["cells"].alias("cells"), F.lit(-1).alias("found"))  # spares the steps that are left
+            return F.when(bare.isNull(), stuck).otherwise(F.struct(rest.cast(CELLS).alias("cells"), (state["found"] + 1).alias("found")))
         return _let(F.get(F.filter(state["cells"], single), F.lit(0)), take)
 
     def empty(c: Column) -> Column:
         return F.forall(c, lambda cell: (cell["x"] == 0) & (cell["n"] == 0))
 
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(ROWS * WIDTH)), start, lambda s, i: F.when(empty(s["cells"]), s).otherwise(step(s, i)))
+    end = F.aggregate(F.sequence(F.lit(1), F.lit(ROWS * WIDTH)), start, lambda s, i: F.when((s["found"] < 0) | empty(s["cells"]), s).otherwise(step(s, i)))
     return F.when(empty(cells), F.lit(0)).otherwise(_let(end, lambda s: F.when(empty(s["cells"]), s["found"])))
 
 
