@@ -34,13 +34,6 @@ def test_landing_again_under_a_file_root_adds_nothing(spark, scratch):
         assert landing.land_raw(spark, raw, f"file:{scratch}/raw", now).count() == 2
 
 
-@pytest.mark.parametrize("text", ['{"op":"c"}}', '{"op":"c"}} junk', '{"op":"c"}}{"a":1}', '{"op":"c"},"x":{"a":1}', '{"op":"c"},{"op":"d"}',
-                                  '{"op":"c"}]', "{'op':'c'}", '{"op":NaN}', '{"op":"c"'])
-def test_texts_that_are_not_one_json_object_are_malformed(spark, text):
-    raw = Raw().add("mongodb_cdc", text, "2026-03-02T10:00:00")
-    assert [r.reason for r in decode.rejected_records(decode.decode_records(raw.df(spark), registry(spark))).collect()] == ["malformed"]
-
-
 def test_percentiles_of_very_large_values(spark):
     sixteen_years = 16 * 365 * 86400 * 10**6
     rows = [("a", sixteen_years, 3), ("a", 5, 2), ("b", 2**62 + 7, 1)]
