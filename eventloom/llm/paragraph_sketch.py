@@ -1,14 +1,15 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup sketches of paragraph digests.
 
-A sketch has three rows of five cells.  Every digest is added to one cell in
+A sketch has three rows of four cells.  Every digest is added to one cell in
 each row: to an XOR of digests, and to a sum of counts and check numbers.  The
 difference of two sketches holds only what the documents don't share.  A cell
 with a single digest left shows it, taking that one out of its other cells
 bares more, and so the differing paragraphs are peeled off one by one.
 
-Where more differ than fit, the digests are spread over several such sketches
-and those documents are tried again with more.  Everything runs as Spark
-expressions; the grouping happens where the rows already are.
+To compare two texts, their digests are dealt to as many such sketches as the
+texts are long.  What can't be peeled is dealt anew, to more sketches for each
+digest, until nothing is left.  Everything runs as Spark expressions; the
+grouping happens where the rows already are.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from eventloom.session import reliable_checkpoint
 
 #: Paragraphs end at the line's end or after 20 words.
 PARAGRAPH = r"[^\x20\x09-\x0D]+(?:[\x20\x09]+[^\x20\x09-\x0D]+){0,19}"
-ROWS, WIDTH, ONE = 3, 5, 2**40
+ROWS, WIDTH, ONE = 3, 4, 2**40
+#: Digests of both texts for each sketch, at the first try.
+LOAD = 3.0
 CELLS = "array<struct<x:bigint,n:bigint>>"
 
 
@@ -85,19 +88,54 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """``doc_id, text`` with ``next_text``, the text of the document with the next larger id; the last one gets the first.
 
     Ranges of ids are ordered each on its own, and the first texts of the ranges
-    go to the ones before.  ``_range`` and ``_place`` name a row.
+    go to the ones before.
     """
     n = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     low, high = docs.agg(F.min(F.col("doc_id").cast("double")), F.max(F.col("doc_id").cast("double"))).first()
     width = max(1.0, ((high or 0.0) - (low or 0.0) + 1) / n)
     range_ = F.coalesce(F.floor((F.col("doc_id").cast("double") - F.lit(low or 0.0)) / width), F.lit(n + 1))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), id_order(F.col("doc_id")).alias("_id"), range_.alias("_range"))
+    by = F.struct("_id", F.xxhash64("text"))
+    # one small row for each range, and then one text
+    heads = reliable_checkpoint(rows.groupBy("_range").agg(F.min(by).alias("_head")))
+    before = heads.select("_head", F.coalesce(F.lag("_range").over(Window.orderBy("_range")), F.max("_range").over(Window.partitionBy())).alias("_before"))
+    firsts = (rows.join(before, by == F.col("_head")).groupBy(F.col("_before").alias("_range")).agg(F.first("text").alias("_first")))
     order = Window.partitionBy("_range").orderBy("_id", F.xxhash64("text"))
-    placed = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), id_order(F.col("doc_id")).alias("_id"), range_.alias("_range"))
-              .withColumn("_place", F.row_number().over(order)).withColumn("_next", F.lead("text").over(order)))
-    firsts = reliable_checkpoint(placed.filter("_place = 1").select("_range", F.col("text").alias("_first")))
-    ranges = firsts.select("_range", F.coalesce(F.lead("_range").over(Window.orderBy("_range")), F.min("_range").over(Window.partitionBy())).alias("_after"))
-    after = ranges.join(firsts.withColumnRenamed("_range", "_after"), "_after").select("_range", "_first")
-    return placed.join(after, "_range").select("_range", "_place", "doc_id", "text", F.coalesce("_next", "_first").alias("next_text"))
+    return (rows.withColumn("_next", F.lead("text").over(order)).join(firsts, "_range")
+            .select("doc_id", "text", F.coalesce("_next", "_first").alias("next_text")))
+
+
+def _part(digest: Column, n: Column, load: float) -> Column:
+    """The sketch that a digest is dealt to, when there is one for every ``load`` of ``n`` digests."""
+    return F.pmod(F.xxhash64(digest, F.lit(load)), F.greatest(F.ceil(n / load), F.lit(1)))
+
+
+def _marked(digests: Column, mark: int) -> Column:
+    return F.transform(digests, lambda d: F.struct(d.alias("d"), F.lit(mark).alias("mark")))
+
+
+def differing(pairs: DataFrame) -> DataFrame:
+    """``_row, to, differ``: how many digests only one side has, from ``_row, to, _own, _other``; several rows may add up."""
+    found, load = [], LOAD
+    while True:
+        n = F.size("_own") + F.size("_other")
+        dealt = (pairs.select("_row", "to", n.alias("_n"), F.explode_outer(F.concat(_marked(F.col("_own"), 1), _marked(F.col("_other"), -1))).alias("_e"))
+                 .select("_row", "to", "_e.*", _part(F.col("_e.d"), F.col("_n"), load).alias("_part")))
+        tried = reliable_checkpoint(
+            dealt.groupBy("_row", "to", "_part").agg(_cell_sums(F.col("d"), F.col("mark")).alias("_cells"))
+            .select("_row", "to", "_part", peeled(F.col("_cells")).alias("differ"))
+            .groupBy("_row", "to").agg(F.sum("differ").alias("differ"), F.collect_list(F.when(F.col("differ").isNull(), F.col("_part"))).alias("_failed")))
+        found.append(tried.select("_row", "to", F.coalesce("differ", F.lit(0)).alias("differ")))
+        failed = tried.filter(F.size("_failed") > 0).select("_row", F.col("to").alias("_to"), "_failed")
+        if failed.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+
+        def left(digests: str, load: float = load) -> Column:
+            return F.filter(digests, lambda d: F.array_contains("_failed", _part(d, F.col("_n"), load))).alias(digests)
+
+        pairs = reliable_checkpoint(pairs.withColumn("_n", n).join(failed.withColumnRenamed("_row", "_r"), (F.col("_row") == F.col("_r")) & (F.col("to") == F.col("_to")))
+                                    .select("_row", "to", left("_own"), left("_other")))
+        load /= 4
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -118,38 +156,21 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                       F.substring(F.col("next_text"), F.lit(1), F.floor(size / 4).cast("int")))
     rows = reliable_checkpoint(
         with_next_text(docs).withColumn("_edited", edited)
-        .select("_range", "_place", "doc_id", size.cast("long").alias("n_chars"), F.sha2("_edited", 256).alias("edited_sha256"),
+        .select(F.monotonically_increasing_id().alias("_row"), "doc_id", size.cast("long").alias("n_chars"), F.sha2("_edited", 256).alias("edited_sha256"),
                 paragraph_digests(F.col("text")).alias("_own"), paragraph_digests(F.col("_edited")).alias("_new"),
                 paragraph_digests(F.col("next_text")).alias("_next")))
-    placed = rows.repartition(partitions, "_range")  # the groups below are made inside these partitions
-    key = ["_range", "_place"]
-
-    def marked(digests: str, mark: int) -> Column:
-        return F.transform(digests, lambda d: F.struct(d.alias("d"), F.lit(mark).alias("mark")))
-
-    both = placed.select(*key, F.explode_outer(F.concat(marked("_own", 1), marked("_new", -1))).alias("_e")).select(*key, "_e.*")
-    prints = both.groupBy(*key).agg(*[
+    placed = rows.repartition(partitions, "_row")  # the groups below are made inside these partitions
+    pairs = placed.select("_row", "_own", F.explode(F.array(*[F.struct(F.lit(to).alias("to"), F.col(other).alias("_other"))
+                                                              for to, other in (("edited", "_new"), ("next", "_next"))])).alias("_p"))
+    differ = differing(pairs.select("_row", "_p.to", "_own", "_p._other")).groupBy("_row").agg(
+        *[F.sum(F.when(F.col("to") == to, F.col("differ"))).alias(f"_differ_{to}") for to in ("edited", "next")])
+
+    document = ["_row", "doc_id", "n_chars", "edited_sha256", "_n_edited", "_n_next"]
+    both = (placed.withColumns({f"_n_{to}": F.greatest(F.size("_own") + F.size(other), F.lit(1)) for to, other in (("edited", "_new"), ("next", "_next"))})
+            .select(*document, F.explode_outer(F.concat(_marked(F.col("_own"), 1), _marked(F.col("_new"), -1))).alias("_e")).select(*document, "_e.*"))
+    prints = both.groupBy(*document).agg(*[
         _cell_sums(F.col("d"), F.lit(1), F.col("mark") == mark).alias(name) for name, mark in (("_own_cells", 1), ("_new_cells", -1))])
-    as_hex = lambda cells: F.array_join(F.transform(cells, lambda c: F.concat(F.lpad(F.hex(c["x"]), 16, "0"), F.lpad(F.hex(c["n"]), 12, "0"))), "")
-
-    open_ = placed.select(*key, F.explode(F.array(F.struct(F.lit("edited").alias("to"), F.col("_new").alias("_other")),
-                                                  F.struct(F.lit("next").alias("to"), F.col("_next").alias("_other")))).alias("_p"), "_own")
-    open_ = open_.select(*key, "_p.to", "_own", "_p._other", (F.size("_own") + F.size("_p._other")).alias("_n"))
-    results, per_sketch = [], 16.0
-    while True:
-        sketches = F.ceil(F.col("_n") / per_sketch)
-        spread = (open_.select(*key, "to", "_n", F.explode_outer(F.concat(marked("_own", 1), marked("_other", -1))).alias("_e"))
-                  .select(*key, "to", "_n", "_e.*", F.pmod(F.xxhash64("_e.d", F.lit(per_sketch)), F.greatest(sketches, F.lit(1))).alias("_part")))
-        tried = reliable_checkpoint(spread.groupBy(*key, "to", "_n", "_part").agg(_cell_sums(F.col("d"), F.col("mark")).alias("_cells"))
-                                    .select(*key, "to", "_n", peeled(F.col("_cells")).alias("_differ"))
-                                    .groupBy(*key, "to", "_n").agg(F.sum("_differ").alias("_differ"), F.count_if(F.col("_differ").isNull()).alias("_failed")))
-        results.append(tried.filter("_failed = 0").select(*key, "to", (1 - F.col("_differ") / F.greatest("_n", F.lit(1))).alias("_near")))
-        failed = tried.filter("_failed > 0").select(*key, "to")
-        if failed.isEmpty():
-            break
-        open_, per_sketch = open_.join(failed, [*key, "to"], "left_semi"), per_sketch / 4
-    near = reduce(DataFrame.unionByName, results).groupBy(*key).agg(
-        *[F.max(F.when(F.col("to") == to, F.col("_near"))).alias(f"near_{to}") for to in ("edited", "next")])
-    return (rows.select(*key, "doc_id", "n_chars", "edited_sha256").join(prints, key).join(near, key)
-            .select("doc_id", "n_chars", "edited_sha256", as_hex(F.col("_own_cells")).alias("fingerprint"),
-                    as_hex(F.col("_new_cells")).alias("edited_fingerprint"), "near_edited", "near_next"))
+    as_hex = lambda cells: F.array_join(F.transform(cells, lambda c: F.concat(F.lpad(F.hex(c["x"]), 16, "0"), F.lpad(F.hex(c["n"]), 16, "0"))), "")
+    return prints.join(differ, "_row").select(
+        "doc_id", "n_chars", "edited_sha256", as_hex(F.col("_own_cells")).alias("fingerprint"), as_hex(F.col("_new_cells")).alias("edited_fingerprint"),
+        *[(1 - F.col(f"_differ_{to}") / F.col(f"_n_{to}")).alias(f"near_{to}") for to in ("edited", "next")])
