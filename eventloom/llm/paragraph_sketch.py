@@ -99,7 +99,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     # one small row for each range, and then one text
     heads = reliable_checkpoint(rows.groupBy("_range").agg(F.min(by).alias("_head")))
     before = heads.select("_head", F.coalesce(F.lag("_range").over(Window.orderBy("_range")), F.max("_range").over(Window.partitionBy())).alias("_before"))
-    firsts = (rows.join(before, by == F.col("_head")).groupBy(F.col("_before").alias("_range")).agg(F.first("text").alias("_first")))
+    # ``before`` has at most n + 2 rows; broadcast, it spares the texts a second shuffle
+    firsts = (rows.join(F.broadcast(before), by == F.col("_head")).groupBy(F.col("_before").alias("_range")).agg(F.first("text").alias("_first")))
     order = Window.partitionBy("_range").orderBy("_id", F.xxhash64("text"))
     return (rows.withColumn("_next", F.lead("text").over(order)).join(firsts, "_range")
             .select("doc_id", "text", F.coalesce("_next", "_first").alias("next_text")))
