@@ -111,4 +111,5 @@ def score_documents(docs: DataFrame, rules: QualityRules) -> DataFrame:
     words.  Each row is scored by its text alone, so repeated rows agree.
     """
     kept = [c for c in docs.columns if c != "score"]
-    return docs.select(*kept, text_statistics(F.col("text")).alias("_stats")).select(*kept, rules.score("_stats").alias("score"))
+    # as a generated row the statistics are computed once; Spark would put a plain column's expression into every rule and filter
+    return docs.select(*kept, F.explode(F.array(text_statistics(F.col("text")))).alias("_stats")).select(*kept, rules.score("_stats").alias("score"))
