@@ -87,10 +87,10 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_
     share = min(1.0, sample_rows / max(1, known.count()))
     drawn = known.filter(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     values = F.array(*[F.col(f"_s.{name}") for name in STATISTICS])
-    # the drawn ids are few by the bound above
+    # the drawn ids are few by the bound above; each round of the fits is a job, so their few statistics lie in few partitions
     rows = reliable_checkpoint(docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))
                                .select("_id", "label", text_statistics(F.col("text")).alias("_s"))
-                               .repartition(4, "_id").sortWithinPartitions("_id"))
+                               .repartition("_id").sortWithinPartitions("_id").coalesce(4))
     n, good = rows.agg(F.count("*"), F.sum("label")).first()
     if not n or good in (0, n):
         return QualityRules(0.0 if not n else 20.0 if good else -20.0, {})
