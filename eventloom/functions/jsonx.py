@@ -35,7 +35,17 @@ def parse_wrapped(col: Column, value_type: T.DataType) -> Column:
         T.StructField("v", value_type),
         T.StructField(CORRUPT, T.StringType()),
     ])
-    return F.from_json(wrapped(col), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(wrapped(col), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+                                              "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def is_one_value(col: Column) -> Column:
+    """Whether a text that :func:`parse_wrapped` accepts is one JSON value alone.
+
+    The text's own braces can close the wrapper (``{...}} junk``) or add fields
+    to it (``{...},"x":1``).  Neither passes as the only element of an array.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1, F.lit(False))
 
 
 def json_object_text(col: Column) -> Column:

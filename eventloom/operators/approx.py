@@ -22,11 +22,13 @@ def approx_distinct_entities(parsed: DataFrame, rsd: float = 0.02) -> DataFrame:
 def approx_latency_quantiles(parsed: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p95/p99 of uncapped non-negative lags per ingest hour and lane.
 
-    ``percentile_approx`` returns a lag of the group whose rank is within
-    ``n / accuracy`` of the exact rank.
+    The lag for ``q`` has about ``floor(q * n)`` smaller ones before it in the
+    sorted group: exactly so many in small groups, within ``n / accuracy`` in
+    large ones.
     """
     lag = F.unix_millis("ts_ingest") - F.unix_millis("ts_event")
-    qs = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
+    # Spark takes the value in place ceil(q * n); a touch more moves whole products up to the next place
+    qs = F.percentile_approx(lag, [q + 1e-9 for q in (0.5, 0.95, 0.99)], accuracy)
     return (parsed.filter(lag >= 0)
             .groupBy(bucket(F.col("ts_ingest"), "hour").alias("t_hour"), F.col("source").alias("lane"))
             .agg(qs.alias("__q"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.broadcast import bounded_broadcast
-from ..functions.jsonx import CORRUPT, json_object_text, parse_wrapped, strip_ws, text_or_empty
+from ..functions.jsonx import CORRUPT, is_one_value, json_object_text, parse_wrapped, strip_ws, text_or_empty
 from ..functions.timeparse import event_time_or_ingest
 from ..schema import ENVELOPE_SCHEMA, PARSED_COLUMNS, RECORD_KEY
 
@@ -60,6 +60,7 @@ def reject_reason(value: Column, trimmed: Column, envelope: Column) -> Column:
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(trimmed == "", F.lit("blank"))
+        .when(~is_one_value(trimmed), F.lit("malformed"))
         .when(envelope[CORRUPT].isNull() & envelope["v"].isNotNull(), F.lit(None).cast("string"))
         # Only rejected rows reach this branch, so the second parse is rare.
         .when(parse_wrapped(trimmed, T.StringType())[CORRUPT].isNull(), F.lit("not_object"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.jsonx import CORRUPT, parse_wrapped, strip_ws
+from ..functions.jsonx import CORRUPT, is_one_value, parse_wrapped, strip_ws
 
 DEFAULT_COLLECTIONS = ("demo.orders",)
 
@@ -39,7 +39,7 @@ def cdc_to_envelope(changes: DataFrame, collections=DEFAULT_COLLECTIONS) -> Data
     """Change records of the listed ``db.collection`` names as parsed events."""
     parsed = parse_wrapped(strip_ws(F.col("value")), CHANGE_SCHEMA)
     rec = parsed["v"]
-    staged = changes.filter(F.col("value").isNotNull()).select(
+    staged = changes.filter(is_one_value(strip_ws(F.col("value")))).select(
         "kafka_partition", "kafka_offset", "ts_ingest", "doc_key",
         parsed[CORRUPT].alias("__bad"), rec.alias("__r"))
     rec = F.col("__r")

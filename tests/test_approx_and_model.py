@@ -29,7 +29,7 @@ def test_approx_quantiles_rank_within_one_percent(spark, data_root):
         for q, val in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
             exact_rank = int(n * q * 10000) // 10000
             ranks = [i for i, x in enumerate(r.v) if x == val]
-            assert ranks and min(abs(i - exact_rank) for i in ranks) <= max(1, 0.01 * n)
+            assert ranks and min(abs(i - exact_rank) for i in ranks) <= 0.01 * n
 
 
 def test_risk_model_learns_a_planted_signal(spark):

@@ -24,7 +24,9 @@ def test_cdc_envelope_and_mirror(spark):
     values = [(a, _change("c", a, 1000, "created")), (a, _change("u", a, 3000, "paid")),
               (b, _change("c", b, 1000, "created")), (b, _change("d", b, 2000)),
               (a, None), (a, '{"op": "u", "after"'), (a, _change("u", a, 9000, "x", coll="carts")),
-              (a, _change("u", a, 9000, "x", db="archive"))]
+              (a, _change("u", a, 9000, "x", db="archive")),
+              # deliberately broken texts, made up for the test
+              (a, _change("u", a, 9000, "x") + "} junk"), (a, _change("u", a, 9000, "x") + "}" + _change("u", a, 9000, "x"))]
     changes = cdc.cdc_to_envelope(_rows(spark, values))
     rows = {r.kafka_offset: r for r in changes.collect()}
     assert sorted(rows) == [0, 1, 2, 3]

@@ -50,6 +50,18 @@ def test_rejects_and_reasons(spark):
                       ("mongodb_cdc", "malformed"): 3, ("mongodb_cdc", "not_object"): 4}
 
 
+def test_only_a_whole_strict_object_is_accepted(spark):
+    # Deliberately broken values, made up for the test.
+    raw = Raw()
+    good = envelope("2026-03-01T12:00:00Z")
+    broken = [good + "}", good + "} junk", good + "}" + good, good + ',"x":' + good, good + "," + good, good + "]", good + "],[" + good,
+              "{'ns': 'a'}", '{"ns": NaN}', '{"other": NaN}']
+    for value in [*broken, good, '{"ns": "a}}", "other": [1, {"x": "]"}]}']:
+        raw.add("mongodb_cdc", value, "2026-03-01T12:10:00")
+    reasons = {r.kafka_offset: r.reject_reason for r in _parse(spark, raw).select("kafka_offset", "reject_reason").collect()}
+    assert reasons == {**dict.fromkeys(range(len(broken)), "malformed"), len(broken): None, len(broken) + 1: None}
+
+
 def test_envelope_fields(spark):
     raw = Raw()
     # Made-up message: a numeric event id, upper-case severity, a payload sent
