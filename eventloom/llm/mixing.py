@@ -57,26 +57,21 @@ def slot_schedule(targets: DataFrame, n_slots: int) -> DataFrame:
     return running_total(reliable_checkpoint(slots), "place", "_order", "_one", "turn").select("slot", "place", "turn")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = 3,
-                min_slot: int = 16, max_slot: int = 4096, slots: int = 2**20) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = 3) -> DataFrame:
     """One row per document: ``doc_id, size, source_size, target, taken``, the last in words that the mix takes.
 
     A document is taken ``taken / size`` times; the one in which the last pass
     over its source ends, in part.  None is taken more than ``max_repeat`` times.
-    A slot has the words of the corpus over ``slots``, within ``min_slot`` and
-    ``max_slot``.  Null texts and texts without words have size 0 and are taken
-    0 words.  Rows without a source form one of their own.  Repeated rows count
+    Each source gives its target to the word, however small it is next to the
+    corpus.  Null texts and texts without words have size 0 and are taken 0 words.  Rows without a source form one of their own.  Repeated rows count
     each.  The order in a source hangs on a hash of id and size alone, so reruns
     agree.
     """
     rows = reliable_checkpoint(docs.select("doc_id", F.col("source").alias("_source"), word_count(F.col("text")).alias("size"))
                                .withColumn("_order", F.xxhash64("doc_id", "size")))
     targets = reliable_checkpoint(source_targets(rows, weights, max_repeat))
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    slot_words = min(max_slot, max(min_slot, total // slots))
-    turns = slot_schedule(targets, round(total / slot_words)).groupBy("place").agg((F.max("turn") + 1).alias("_turns"))
-    words = F.least(F.coalesce(F.col("_turns"), F.lit(0)) * slot_words, F.col("cap"))
-    plan = (targets.join(turns, "place", "left").withColumn("_words", words)
+    words = F.round("target").cast("long")  # the cap is a whole number, so this is never above it
+    plan = (targets.withColumn("_words", words)
             .select(F.col("_source").alias("_of"), "source_size", "target",
                     F.expr("_words div greatest(source_size, 1)").alias("_passes"), F.expr("_words % greatest(source_size, 1)").alias("_rest")))
     last_pass = F.greatest(F.least(F.col("_start") + F.col("size"), F.col("_rest")) - F.col("_start"), F.lit(0))

@@ -155,6 +155,15 @@ def test_mix_meets_targets(spark):
     assert got.filter("taken > 3 * size").isEmpty() and sorted(got.collect()) == sorted(got.collect())
 
 
+def test_small_sources_stay_in_the_mix(spark):
+    docs = spark.createDataFrame([(i, "w w w", f"small {i}") for i in range(200)] + [(i, "w " * 100, "large") for i in range(200, 400)],
+                                 "doc_id long, text string, source string")
+    got = by_id(mixing.mix_sources(docs))
+    assert all(got[i].target == got[i].taken == 9 for i in range(200))
+    assert sum(got[i].taken for i in range(200, 400)) == pytest.approx(got[200].target, abs=0.5)
+    assert {r.doc_id for r in mixing.mixed_documents(docs).collect()} >= set(range(200))
+
+
 def test_targets_stop_at_the_cap(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), (None, 100)], "_source string, size long")
     got = {r._source: r.target for r in mixing.source_targets(sizes).collect()}
