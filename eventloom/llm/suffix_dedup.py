@@ -12,6 +12,11 @@ combines the sorted runs in a loser tree whose nodes remember the common prefix
 with the last winner, so no known prefix is compared again.  Suffixes that
 begin with the same gram come out in a row; there the earliest document of
 each string is settled, and the others get a bit for every string that goes.
+
+A passage that very many documents share ends differently in each of them, so
+its last grams begin as many different suffixes.  Such suffixes are cut into
+their single strings, which go to tasks by a hash of the whole string: no gram
+fills one task, and equal strings still meet.
 """
 
 from __future__ import annotations
@@ -24,9 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.blocks import text_blocks
-from eventloom.llm.text_arrays import BYTE_VALUES, covered, laid_out, mixed, pack_ascending, runs_of, unpack_ascending, window_hashes
+from eventloom.llm.text_arrays import BASE, BYTE_VALUES, covered, laid_out, mixed, pack_ascending, powers, runs_of, unpack_ascending, window_hashes
 
 PLACE = np.uint64(2**28 - 1)
+#: A gram with more than MOST different suffixes is spread over tasks; a block with up to FEW of them counts as one.
+FEW, MOST = 8, 2000
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -41,6 +48,8 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 class _Suffixes:
     """The anchored suffixes of a block: for each, the strings from ``first`` to ``last`` that it stands for."""
 
+    FIELDS = {"anchor": np.int64, "first": np.int64, "last": np.int64, "gram": np.uint64, "id": np.int64, "whole": np.uint64}
+
     def __init__(self, texts: pa.Table, length: int, gram: int):
         ids, parts, chunks, at = texts["_id"].to_numpy(), [], [], 0
         self.length, self.chunks = length, []
@@ -58,14 +67,16 @@ class _Suffixes:
                 first = np.flatnonzero(new)
                 end = inside.copy()
                 end[:-1] &= (anchor[1:] != anchor[:-1]) | ~inside[1:]
+                last, rest = np.flatnonzero(end), length - gram
+                # these three grams cover all bytes of a suffix
+                whole = mixed(grams[first] + mixed(grams[first + rest] + mixed(grams[last + rest])))
                 # chosen as the least, these hashes are small; mixed again, they fill all ranges evenly
-                parts.append((anchor[first] + at, first + at, np.flatnonzero(end) + at, mixed(grams[anchor[first]]),
-                              ids[row + np.searchsorted(offsets, first, side="right") - 1]))
+                parts.append((anchor[first] + at, first + at, last + at, mixed(grams[anchor[first]]),
+                              ids[row + np.searchsorted(offsets, first, side="right") - 1], whole))
             at += len(data)
         self.data = np.concatenate(chunks) if chunks else np.empty(0, dtype=np.uint8)
-        types = (np.int64, np.int64, np.int64, np.uint64, np.int64)
-        self.anchor, self.first, self.last, self.gram, self.id = (
-            np.concatenate(c) for c in zip(*parts, strict=True)) if parts else (np.empty(0, dtype=t) for t in types)
+        self.anchor, self.first, self.last, self.gram, self.id, self.whole = (
+            np.concatenate(c) for c in zip(*parts, strict=True)) if parts else (np.empty(0, dtype=t) for t in self.FIELDS.values())
 
     def gram_hashes(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct truncated hashes, the place of each suffix among them, and which occur in several documents of the block."""
@@ -78,8 +89,28 @@ class _Suffixes:
         several = np.minimum.reduceat(ids, heads) < np.maximum.reduceat(ids, heads) if len(heads) else new
         return h[order][heads], place, several
 
+    def different(self, place: np.ndarray) -> np.ndarray:
+        """How many different suffixes each gram begins, 1 for up to FEW; ``place`` as from ``gram_hashes``."""
+        some = np.flatnonzero(np.bincount(place)[place] > FEW)
+        _, one = np.unique(self.whole[some], return_index=True)
+        n = np.bincount(place[some[one]], minlength=int(place.max(initial=-1)) + 1)
+        return np.where(n > FEW, n, 1)
+
     def keep(self, wanted: np.ndarray) -> None:
-        self.anchor, self.first, self.last, self.gram, self.id = (x[wanted] for x in (self.anchor, self.first, self.last, self.gram, self.id))
+        for name in self.FIELDS:
+            setattr(self, name, getattr(self, name)[wanted])
+
+    def cut(self, hot: np.ndarray) -> None:
+        """Make each string of the ``hot`` suffixes a suffix of its own, with the hash of all its bytes for that of its gram."""
+        n = np.where(hot, self.last - self.first + 1, 1)
+        self.keep(np.repeat(np.arange(len(n)), n))
+        self.first = self.first + np.arange(len(self.first)) - np.repeat(np.cumsum(n) - n, n)
+        single = np.flatnonzero(np.repeat(hot, n))
+        self.last[single] = first = self.first[single]
+        hashes = np.zeros(len(first), dtype=np.uint64)
+        for i, power in enumerate(powers(BASE, self.length)):
+            hashes += BYTE_VALUES[self.data[first + i]] * power
+        self.gram[single] = mixed(hashes)
 
     def contexts(self, n_ranges: int) -> dict[str, np.ndarray]:
         """The distinct suffixes in the order of their range and bytes.
@@ -108,30 +139,53 @@ class _Suffixes:
                 "least": np.minimum.reduceat(self.id[order], heads) if len(heads) else self.id, "place": place}
 
 
-GRAMS, SHARED = "_range int, _block int, n int, hashes binary", "_block int, _range int, n int, bits binary"
+GRAMS, SHARED = "_range int, _block int, n int, hashes binary, many binary", "_block int, _range int, n int, bits binary"
+
+
+def _sparse(counts: np.ndarray) -> bytes:
+    """The places of all counts over 1, then these counts."""
+    at = np.flatnonzero(counts > 1)
+    return np.concatenate([at, counts[at]]).astype(np.uint32).tobytes()
+
+
+def _dense(sparse: list[bytes], sizes: list[int]) -> np.ndarray:
+    out, start = np.ones(sum(sizes), dtype=np.int64), 0
+    for data, n in zip(sparse, sizes, strict=True):
+        at, counts = np.frombuffer(data, dtype=np.uint32).reshape(2, -1).astype(np.int64)
+        out[start + at] = counts
+        start += n
+    return out
 
 
 def _send_grams(length: int, gram: int, bits: int, n_ranges: int):
     def run(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
-        hashes, _, _ = _Suffixes(texts, length, gram).gram_hashes(bits)
+        found = _Suffixes(texts, length, gram)
+        hashes, place, _ = found.gram_hashes(bits)
+        many = found.different(place)
         cuts = np.searchsorted(hashes, np.array([(i << bits) // n_ranges for i in range(n_ranges + 1)], dtype=np.uint64)[:n_ranges]).tolist() + [len(hashes)]
         full = [r for r in range(n_ranges) if cuts[r] < cuts[r + 1]]
         return pa.table({"_range": pa.array(full, pa.int32()), "_block": pa.array([key[0].as_py()] * len(full), pa.int32()),
                          "n": pa.array([cuts[r + 1] - cuts[r] for r in full], pa.int32()),
-                         "hashes": pa.array([pack_ascending(hashes[cuts[r]:cuts[r + 1]]) for r in full], pa.binary())})
+                         "hashes": pa.array([pack_ascending(hashes[cuts[r]:cuts[r + 1]]) for r in full], pa.binary()),
+                         "many": pa.array([_sparse(many[cuts[r]:cuts[r + 1]]) for r in full], pa.binary())})
     return run
 
 
 def _shared_grams(key: tuple[pa.Scalar, ...], sent: pa.Table) -> pa.Table:
-    """Which hashes more than one block has."""
+    """Which hashes more than one block has, and how many different suffixes those over MOST begin."""
     sizes = sent["n"].to_pylist()
     h = np.concatenate([unpack_ascending(packed.as_py(), n) for packed, n in zip(sent["hashes"], sizes, strict=True)])
     order = np.argsort(h)
     same, shared = h[order][1:] == h[order][:-1], np.zeros(len(h), dtype=bool)
     shared[order[1:][same]] = True
     shared[order[:-1][same]] = True
+    heads = np.flatnonzero(np.concatenate([[True], ~same]))
+    many = np.empty(len(h), dtype=np.int64)
+    many[order] = np.repeat(np.add.reduceat(_dense(sent["many"].to_pylist(), sizes)[order], heads), np.diff(heads, append=len(h)))
+    many[many <= MOST] = 1
     return pa.table({"_block": sent["_block"], "_range": sent["_range"], "n": sent["n"],
-                     "bits": pa.array([np.packbits(x).tobytes() for x in np.split(shared, np.cumsum(sizes)[:-1])], pa.binary())})
+                     "bits": pa.array([np.packbits(x).tobytes() for x in np.split(shared, np.cumsum(sizes)[:-1])], pa.binary()),
+                     "many": pa.array([_sparse(x) for x in np.split(many, np.cumsum(sizes)[:-1])], pa.binary())})
 
 
 def _in_order(answers: pa.Table, kind: str) -> list[dict]:
@@ -141,9 +195,12 @@ def _in_order(answers: pa.Table, kind: str) -> list[dict]:
 def _shared_suffixes(texts: pa.Table, answers: pa.Table, length: int, gram: int, bits: int) -> _Suffixes:
     found = _Suffixes(texts, length, gram)
     _, place, several = found.gram_hashes(bits)
-    elsewhere = [np.unpackbits(np.frombuffer(a["bits"], dtype=np.uint8), count=a["n"]).astype(bool) for a in _in_order(answers, "gram")]
     if len(place):
-        found.keep((several | np.concatenate(elsewhere))[place])
+        grams = _in_order(answers, "gram")
+        elsewhere = [np.unpackbits(np.frombuffer(a["bits"], dtype=np.uint8), count=a["n"]).astype(bool) for a in grams]
+        wanted = (several | np.concatenate(elsewhere))[place]
+        found.keep(wanted)
+        found.cut(_dense([a["many"] for a in grams], [a["n"] for a in grams])[place[wanted]] > MOST)
     return found
 
 
@@ -322,8 +379,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     blocks, n = text_blocks(docs.select("doc_id", "text"))
     bits = min(64, n.bit_length() + 29)  # hashes for a thousand times the grams that there are
     shared = (blocks.groupBy("_block").applyInArrow(_send_grams(length, gram, bits, n), GRAMS)
-              .repartition(n, "_range").groupBy("_range").applyInArrow(_shared_grams, SHARED).withColumn("kind", F.lit("gram")))
+              .repartition(n, "_range").groupBy("_range").applyInArrow(_shared_grams, f"{SHARED}, many binary").withColumn("kind", F.lit("gram")))
     runs = blocks.groupBy("_block").cogroup(shared.groupBy("_block")).applyInArrow(_send_runs(length, gram, bits, n), RUNS)
     masks = runs.repartition(n, "_range").groupBy("_range").applyInArrow(_merge(length, gram), SHARED).withColumn("kind", F.lit("suffix"))
-    return (blocks.groupBy("_block").cogroup(shared.unionByName(masks).groupBy("_block"))
+    return (blocks.groupBy("_block").cogroup(shared.unionByName(masks, allowMissingColumns=True).groupBy("_block"))
             .applyInArrow(_apply(length, gram, bits, n), OUT))

@@ -5,6 +5,8 @@ import random
 import re
 import string
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +87,29 @@ def test_strings_match_a_plain_scan(docs, rows):
             assert got[i].kept == bytes(b for b, g in zip(text, gone, strict=True) if not g)
 
 
+def test_a_passage_that_most_documents_share_fills_no_single_task(spark):
+    rng, n_ranges = random.Random(6), 16
+    passage = sentence(rng, 20)[:70]
+    texts = [sentence(rng, 12) + passage + sentence(rng, 12) for _ in range(3000)]
+    blocks = [pa.table({"_block": [b] * 1000, "_id": range(b, 3000, 3), "doc_id": range(b, 3000, 3), "text": texts[b::3]}) for b in range(3)]
+    sent = pa.concat_tables(suffix_dedup._send_grams(50, 26, 40, n_ranges)((pa.scalar(b),), t) for b, t in enumerate(blocks))
+    shared = pa.concat_tables(suffix_dedup._shared_grams((pa.scalar(r),), sent.filter(pc.equal(sent["_range"], r))) for r in sent["_range"].unique().to_pylist())
+    shared = shared.append_column("kind", pa.array(["gram"] * len(shared)))
+    entries = dict.fromkeys(range(n_ranges), 0)
+    for b, t in enumerate(blocks):
+        for run in suffix_dedup._send_runs(50, 26, 40, n_ranges)(t, shared.filter(pc.equal(shared["_block"], b))).to_pylist():
+            entries[run["_range"]] += run["n"]
+    assert max(entries.values()) < 2 * sum(entries.values()) / n_ranges
+
+    got, first = by_id(suffix_dedup.remove_repeated_strings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))), {}
+    for i, text in enumerate(t.encode() for t in texts):
+        gone = [False] * len(text)
+        for j in range(len(text) - 49):
+            if first.setdefault(text[j:j + 50], i) < i:
+                gone[j:j + 50] = [True] * 50
+        assert got[i].kept == bytes(b for b, g in zip(text, gone, strict=True) if not g)
+
+
 def test_loser_tree_merges_and_knows_common_prefixes():
     rng = random.Random(2)
     common = lambda a, b: next((n for n, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
