@@ -1,7 +1,8 @@
 """From raw documents to training batches, one stage after the other.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame; all but
-the last have the columns of ``documents``.  ``run`` stores every stage's result
+the last have the columns of ``documents``, and from the source mixing on
+``mix_slot``, their place in the mix.  ``run`` stores every stage's result
 as Parquet in the cluster's shared folder, so that a lost executor costs one
 stage at most, and the next stage reads it from there.
 """

@@ -5,6 +5,7 @@ point frac(i * golden ratio) among the cumulated targets of the sources; these
 points fill the interval evenly, so every stretch of the schedule, not just
 the whole, has each source close to its share.  The n-th slot of a source takes
 the n-th block of that source's shuffled words, beginning again at the end.
+What a source has left when its slots are full is spread over the schedule.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
 def slot_schedule(targets: DataFrame, n_slots: int) -> DataFrame:
     """``slot, place, turn``: the source (by its place) that fills each slot, and the how manieth slot of it this is."""
     order = Window.orderBy("place")
-    total = F.sum("target").over(Window.partitionBy())
+    total = F.greatest(F.sum("target").over(Window.partitionBy()), F.lit(1.0))
     spans = (targets.select("place", (F.sum("target").over(order) / total).alias("high"),
                             ((F.sum("target").over(order) - F.col("target")) / total).alias("low"))
              .filter(F.col("high") > F.col("low"))
@@ -57,35 +58,57 @@ def slot_schedule(targets: DataFrame, n_slots: int) -> DataFrame:
     return running_total(reliable_checkpoint(slots), "place", "_order", "_one", "turn").select("slot", "place", "turn")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = 3) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, taken``, the last in words that the mix takes.
-
-    A document is taken ``taken / size`` times; the one in which the last pass
-    over its source ends, in part.  None is taken more than ``max_repeat`` times.
-    Each source gives its target to the word, however small it is next to the
-    corpus.  Null texts and texts without words have size 0 and are taken 0 words.  Rows without a source form one of their own.  Repeated rows count
-    each.  The order in a source hangs on a hash of id and size alone, so reruns
-    agree.
-    """
+def _taken(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = 3) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``mix_sources`` with their ``place``, ``_start`` and ``_order`` in the shuffled source, and the targets."""
     rows = reliable_checkpoint(docs.select("doc_id", F.col("source").alias("_source"), word_count(F.col("text")).alias("size"))
                                .withColumn("_order", F.xxhash64("doc_id", "size")))
     targets = reliable_checkpoint(source_targets(rows, weights, max_repeat))
     words = F.round("target").cast("long")  # the cap is a whole number, so this is never above it
     plan = (targets.withColumn("_words", words)
-            .select(F.col("_source").alias("_of"), "source_size", "target",
+            .select(F.col("_source").alias("_of"), "place", "source_size", "target",
                     F.expr("_words div greatest(source_size, 1)").alias("_passes"), F.expr("_words % greatest(source_size, 1)").alias("_rest")))
     last_pass = F.greatest(F.least(F.col("_start") + F.col("size"), F.col("_rest")) - F.col("_start"), F.lit(0))
-    return (running_total(rows, "_source", "_order", "size", "_start").join(plan, F.col("_source").eqNullSafe(F.col("_of")))
-            .select("doc_id", "size", "source_size", "target", (F.col("_passes") * F.col("size") + last_pass).cast("long").alias("taken")))
+    taken = (running_total(rows, "_source", "_order", "size", "_start").join(plan, F.col("_source").eqNullSafe(F.col("_of")))
+             .select("doc_id", "size", "source_size", "target", (F.col("_passes") * F.col("size") + last_pass).cast("long").alias("taken"),
+                     "place", "_start", "_order"))
+    return taken, targets
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = 3) -> DataFrame:
+    """One row per document: ``doc_id, size, source_size, target, taken``, the last in words that the mix takes.
+
+    A document is taken ``taken / size`` times; the one in which the last pass
+    over its source ends, in part.  None is taken more than ``max_repeat`` times.
+    Each source gives its target to the word, however small it is next to the
+    corpus.  Null texts and texts without words have size 0 and are taken 0 words.
+    Rows without a source form one of their own.  Repeated rows count each.  The
+    order in a source hangs on a hash of id and size alone, so reruns agree.
+    """
+    return _taken(docs, weights, max_repeat)[0].select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, min_slot: int = 16, max_slot: int = 4096, slots: int = 2**20, **options) -> DataFrame:
     """The documents of the mix: each as often as it is taken, part of a time rounded; ones without words stay once.
 
-    Rows that share an id are taken equally often.  All columns stay as they are.
+    ``mix_slot`` is the slot of the schedule in which that copy begins; read in
+    this order, every stretch has each source close to its share.  A slot has the
+    words of the corpus over ``slots``, within ``min_slot`` and ``max_slot``.  Rows
+    that share an id are taken equally often.  All other columns stay as they are.
     """
+    taken, targets = _taken(docs, **options)
+    total = targets.agg(F.sum("source_size")).first()[0] or 0
+    slot_words = min(max_slot, max(min_slot, total // slots))
+    n_slots = round(total / slot_words)
     share = F.when(F.sum("size") == 0, F.lit(1.0)).otherwise(F.sum("taken") / F.sum("size"))
-    times = (mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.round(share).cast("int").alias("_times"))
+    times = (taken.groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.round(share).cast("int").alias("_times"), F.sum("size").alias("_size"), F.min(F.struct("place", "_start", "source_size", "_order")).alias("_at"))
              .filter(F.col("_times") > 0))
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
+    # documents without words fill no block: a negative turn names their slot
+    any_slot = F.pmod("_at._order", F.lit(max(1, n_slots)))
+    block = F.floor((F.col("_copy") * F.col("_at.source_size") + F.col("_at._start")) / slot_words)
+    copies = (times.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
+              .select("_id", F.col("_at.place").alias("_place"), F.when(F.col("_size") == 0, -1 - any_slot).otherwise(block).alias("_turn")))
+    left_over = F.floor((F.col("_place") + F.col("_turn") + 0.5) * GOLDEN % 1 * max(1, n_slots))
+    placed = (copies.join(slot_schedule(targets, n_slots), (F.col("_place") == F.col("place")) & (F.col("_turn") == F.col("turn")), "left")
+              .select("_id", F.when(F.col("_turn") < 0, -1 - F.col("_turn")).otherwise(F.coalesce("slot", left_over)).alias("mix_slot")))
+    return docs.join(placed, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns, "mix_slot")

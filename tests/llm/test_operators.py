@@ -189,6 +189,18 @@ def test_small_sources_stay_in_the_mix(spark):
     assert {r.doc_id for r in mixing.mixed_documents(docs).collect()} >= set(range(200))
 
 
+def test_every_stretch_of_the_mix_has_its_shares(spark):
+    docs = spark.createDataFrame([(i, "w " * (1 + i % 9), "abc"[i % 3]) for i in range(6000)] + [(-1, "", "a")], "doc_id long, text string, source string")
+    got = sorted((r.mix_slot, r.source, len(r.text.split())) for r in mixing.mixed_documents(docs).collect())
+    total, n_slots = sum(n for *_, n in got), got[-1][0] + 1
+    for part in range(8):
+        here = [(s, n) for slot, s, n in got if slot * 8 // n_slots == part]
+        assert sum(n for _, n in here) == pytest.approx(total / 8, rel=0.03)
+        for source, weight in zip("abc", (1, 2, 3), strict=True):
+            assert sum(n for s, n in here if s == source) == pytest.approx(weight / 6 * total / 8, rel=0.06)
+    assert mixing.mixed_documents(docs.filter("doc_id < 0")).count() == 1
+
+
 def test_targets_stop_at_the_cap(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), (None, 100)], "_source string, size long")
     got = {r._source: r.target for r in mixing.source_targets(sizes).collect()}
