@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import line_dedup, mixing, near_dedup, packing, paragraph_sketch, quality_rules, sharding, suffix_dedup, vector_topk, window_dedup
+from eventloom.llm import language_kernel, line_dedup, mixing, near_dedup, packing, paragraph_sketch, quality_rules, sharding, suffix_dedup, vector_topk, window_dedup
 from eventloom.llm.common import read_table
 
 
@@ -64,3 +64,11 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A subtractable fingerprint of each document, and how near it is to an edited version and to the next document."""
     return paragraph_sketch.fingerprints(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the column ``lang`` of the two thirds that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = language_kernel.identify_languages(docs, language_kernel.fit_language_kernel(docs.filter(~held_out)))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
