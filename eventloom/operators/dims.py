@@ -83,14 +83,18 @@ def canonical_dims(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
     return with_canonical_dims(parsed, aliases).select(*RECORD_KEY, "service", "env", "account_id", "region")
 
 
+def ticket_ids(message: Column, ticket_id: Column, pattern: str = TICKET_ID_PATTERN) -> Column:
+    """The distinct ticket ids in a message and in the payload's own ticket field."""
+    return F.array_distinct(F.concat(
+        F.regexp_extract_all(message, F.lit(pattern), 0),
+        F.regexp_extract_all(F.coalesce(ticket_id, F.lit("")), F.lit(pattern), 0),
+    ))
+
+
 def ticket_links(parsed: DataFrame, pattern: str = TICKET_ID_PATTERN,
                  event_types: tuple[str, ...] = ("commit", "comment")) -> DataFrame:
     """One row per event and distinct ticket id found in its message or ticket_id."""
-    p = payload()
-    found = F.array_distinct(F.concat(
-        F.regexp_extract_all(F.col("message"), F.lit(pattern), 0),
-        F.regexp_extract_all(F.coalesce(p["ticket_id"], F.lit("")), F.lit(pattern), 0),
-    ))
+    found = ticket_ids(F.col("message"), payload()["ticket_id"], pattern)
     return (parsed.filter(F.col("event_type").isin(*event_types))
             .select("*", F.explode(found).alias("ticket_id")))
 

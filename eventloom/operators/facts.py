@@ -191,6 +191,16 @@ def surprisal_scores(parsed: DataFrame, as_of: Column, window_hours: int = 24) -
                     (-F.log2(F.col("__c") / total)).alias("surprisal")))
 
 
+def daily_surprisal_scores(parsed: DataFrame) -> DataFrame:
+    """The scores that ``surprisal_scores`` gives at every midnight (UTC) with events in the 24 hours before, in one pass."""
+    day = F.expr("INTERVAL 1 DAY")
+    midnight = F.date_trunc("day", F.col("ts_ingest") - F.expr("INTERVAL 1 MICROSECOND")) + day
+    keys = ["ns", "event_type", "op", "status"]
+    counted = parsed.groupBy(midnight.alias("asof_ts"), *keys).agg(F.count(F.lit(1)).alias("__c"))
+    totals = counted.groupBy("asof_ts").agg(F.sum("__c").alias("__n"))
+    return counted.join(totals, "asof_ts").select(*keys, "asof_ts", (-F.log2(F.col("__c") / F.col("__n"))).alias("surprisal"))
+
+
 def event_entropy(counts: DataFrame, grain: str = "hour") -> DataFrame:
     """Shannon entropy (bits) of the (event_type, op) mix per bucket and ns."""
     mix = (counts.groupBy(bucket(F.col("t_min"), grain).alias("t"), "ns", "event_type", "op")

@@ -1,18 +1,16 @@
-"""Table maintenance: compaction, retention and backfills as Spark jobs.
+"""Backfills and snapshots of facts stored as plain Parquet folders, partitioned by date.
 
-Stored facts are plain Parquet folders partitioned by date.  Maintenance
-never edits files in place: compaction and retention write a new folder, and
-backfills replace whole date partitions with Spark's overwrite.
+Backfills replace whole date partitions with Spark's overwrite.  Merging and
+expiring the tables of an event store is in :mod:`eventloom.store`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schema import COUNT_KEYS
 from ..session import has_files
 from .specs import FactSpec
 
@@ -22,51 +20,6 @@ def compact_additive(deltas: DataFrame, keys: list[str], measures: list[str]) ->
     return deltas.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
 
 
-def compact_counts(spark: SparkSession, deltas_path: str, out_path: str) -> DataFrame:
-    """Fold the per-batch count deltas into one row per key in a new folder.
-
-    The highest batch folded in per stream is recorded beside the table
-    (``_folded``) so that a later compaction can start from there.
-    """
-    deltas = spark.read.parquet(deltas_path)
-    folded = compact_additive(deltas, COUNT_KEYS, ["c"])
-    (folded.withColumn("d", F.to_date("t_min")).repartitionByRange("d", "lane")
-        .write.mode("overwrite").partitionBy("d").parquet(f"{out_path}/table"))
-    (deltas.groupBy("stream").agg(F.max("batch_id").alias("last_batch_id"))
-        .write.mode("overwrite").parquet(f"{out_path}/_folded"))
-    return spark.read.parquet(f"{out_path}/table").select(*COUNT_KEYS, "c")
-
-
-def retention_split(df: DataFrame, date_col: Column, ttl_days: int, as_of: Column) -> Column:
-    """True for rows to keep: ``date + ttl > as_of`` (date at midnight UTC)."""
-    return F.date_add(F.to_date(date_col), ttl_days).cast("timestamp") > as_of
-
-
-def apply_retention(spark: SparkSession, tables: dict[str, tuple[DataFrame, str, int]], as_of: Column,
-                    out_root: str) -> DataFrame:
-    """Expire rows past their time to live.
-
-    ``tables`` maps a table name to ``(rows, date column, ttl days)``.  The
-    kept rows of each table are written, partitioned by date, to a new
-    folder under ``out_root``; the report has one row per table with the
-    numbers kept and removed.
-    """
-    reports = []
-    for name, (df, date_col, ttl) in tables.items():
-        keep = retention_split(df, F.col(date_col), ttl, as_of)
-        flagged = df.withColumn("__keep", keep)
-        (flagged.filter("__keep").drop("__keep").withColumn("d", F.to_date(date_col))
-            .write.mode("overwrite").partitionBy("d").parquet(f"{out_root}/{name}"))
-        reports.append(flagged.agg(
-            F.lit(name).alias("table_name"),
-            F.count_if(F.col("__keep")).alias("rows_kept"),
-            F.count_if(~F.col("__keep")).alias("rows_removed")))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
-
-
 def write_fact_by_day(fact: DataFrame, path: str, time_col: str = "t_min") -> None:
     """Replace the day partitions present in ``fact``."""
     (fact.withColumn("d", F.to_date(time_col)).repartitionByRange("d", time_col)

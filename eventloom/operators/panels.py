@@ -10,6 +10,7 @@ order is deterministic.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,3 +142,19 @@ def latency_series(latency: DataFrame, start=None, end=None) -> DataFrame:
         F.col("t_min").alias("time"), F.col("p50_ms").alias("p50"), F.col("p95_ms").alias("p95"))
     return (ranged.unpivot("time", ["p50", "p95"], "series", "value")
             .orderBy("time", "series", "value"))
+
+
+def stacked(panels: dict[str, DataFrame]) -> DataFrame:
+    """All rows of several panels in one table: ``panel, time, series, value``.
+
+    A panel has at most one timestamp and one number; its text columns, joined
+    by `` / ``, name the series.
+    """
+    rows = []
+    for name, df in panels.items():
+        kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
+        time = next((F.col(c) for c, kind in kinds.items() if kind == "timestamp"), F.lit(None).cast("timestamp"))
+        value = next(c for c, kind in kinds.items() if kind not in ("timestamp", "string"))
+        rows.append(df.select(F.lit(name).alias("panel"), time.alias("time"), F.concat_ws(" / ", *[c for c, kind in kinds.items() if kind == "string"]).alias("series"),
+                              F.col(value).cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, rows)

@@ -42,3 +42,15 @@ def vw_events_enriched(parsed: DataFrame, latest_scores: DataFrame) -> DataFrame
             .select("ts_event", "ts_ingest", "source", "ns", "event_type", "op", "status",
                     "severity", "event_id", "message",
                     F.coalesce("surprisal_24h", F.lit(0.0)).alias("surprisal_24h")))
+
+
+def novel_events(parsed: DataFrame, versions: DataFrame, min_bits: float) -> DataFrame:
+    """Kinds of event per arrival date whose score at the start of that date is missing or at least ``min_bits``.
+
+    Dates without any score at their start give no rows.
+    """
+    in_force = versions.filter(F.col("asof_ts") == F.date_trunc("day", "asof_ts")).select(F.to_date("asof_ts").alias("d"), *SCORE_KEYS, "surprisal")
+    seen = parsed.groupBy(F.to_date("ts_ingest").alias("d"), *SCORE_KEYS).agg(F.count(F.lit(1)).alias("events"))
+    return (seen.join(in_force.select("d").distinct(), "d", "left_semi").join(in_force, ["d", *SCORE_KEYS], "left")
+            .filter(F.col("surprisal").isNull() | (F.col("surprisal") >= min_bits))
+            .select("d", *SCORE_KEYS, "events", "surprisal"))

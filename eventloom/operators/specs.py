@@ -44,13 +44,8 @@ EVENTS_MINUTE = FactSpec(
     ns_cardinality_max=10_000,
 )
 
-# Retention of every stored table, in days (two years for the hourly facts).
-RETENTION_DAYS = {
-    "parsed": 90,
-    "fact_events_minute": 365,
-    "fact_latency_minute": 180,
-    "fact_jira_start_hour": 730,
-}
+# How long the dates of each stored table are kept.
+RETENTION = {"records": "90 days", "counts": "365 days", "lags": "180 days", "ticket_starts": "2 years"}
 
 
 def build_fact(parsed: DataFrame, spec: FactSpec, joins: list[tuple[DataFrame, list[str], str]] = ()) -> DataFrame:

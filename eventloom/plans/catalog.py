@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from . import jobs, storage, streams
+from . import jobs, loads, storage, streams
 
 # Query name -> reference SQL file (under ``sql/``) that states its result.
 REFERENCE_SQL = {
@@ -85,6 +85,14 @@ REFERENCE_SQL = {
     "stream_entity_state": "entity_last_value",
     "stream_alerts_enriched": "alert_events_enriched",
     "service_daily_scorecard": "service_daily_scorecard",
+    "load_lanes_daily": "load_lanes_daily",
+    "compact_event_store": "compact_event_store",
+    "alert_episodes": "alert_episodes",
+    "audit_landing": "audit_landing",
+    "document_history": "document_history",
+    "novel_event_report": "novel_event_report",
+    "incident_change_trace": "incident_change_trace",
+    "overview_dashboard": "overview_dashboard",
 }
 
 # Results whose row order is part of the answer.
@@ -93,7 +101,7 @@ ORDERED = {"export_events_csv"}
 
 def job(name: str) -> Callable:
     """The ``(spark, tables_dir)`` function serving a query."""
-    for module in (storage, streams, jobs):
+    for module in (storage, streams, loads, jobs):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn

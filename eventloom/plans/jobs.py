@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, decode, dims, facts, features, joins, panels, quality, risk, scorecard, scores, vectors, views
+from ..operators import approx, cutover, decode, dims, episodes, facts, features, joins, panels, quality, risk, scorecard, scores, vectors, views
 from .context import JobContext
 
 
@@ -18,7 +18,7 @@ from .context import JobContext
 
 def parsed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded event table, built lazily from the raw records."""
-    return JobContext(spark, tables_dir).parsed
+    return decode.parsed_events(JobContext(spark, tables_dir).decoded)
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def fact_latency_rollup(spark: SparkSession, tables_dir: str, grain: str = "hour
                         cap_ms: int | None = facts.DEFAULT_CAP_MS) -> DataFrame:
     """p50/p95/p99 lag per hour or day from merged minute histograms."""
     ctx = JobContext(spark, tables_dir)
-    return facts.fact_latency_rollup(facts.latency_histogram(ctx.parsed, "minute", cap_ms), grain)
+    stored = cap_ms is not None and cap_ms <= facts.DEFAULT_CAP_MS
+    return facts.fact_latency_rollup(ctx.store.lags(cap_ms) if stored else facts.latency_histogram(ctx.parsed, "minute", cap_ms), grain)
 
 
 def fact_order_failures_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def fact_jira_start_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_events_hour(spark: SparkSession, tables_dir: str, grain: str = "hour") -> DataFrame:
     """Minute counts re-summed to hour or day grain."""
-    return facts.fact_events_rollup(JobContext(spark, tables_dir).counts, grain)
+    return facts.fact_events_rollup(JobContext(spark, tables_dir).count_deltas, grain)
 
 
 def fact_errors_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,50 +82,58 @@ def entity_last_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.entity_last_value(JobContext(spark, tables_dir).parsed)
 
 
-def surprisal_24h(spark: SparkSession, tables_dir: str, as_of=None, scores_path: str | None = None) -> DataFrame:
-    """Score the last 24 hours and append them as a new version of the score table.
+def surprisal_24h(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Score the 24 hours before ``as_of`` and add them to the stored scores as a version of their own.
 
-    Versions are partitioned by ``asof_ts``; writing the same ``as_of`` again
-    replaces that version only.  Returns the version just written.
+    A version that is stored already is not scored again.
     """
-    from ..session import shared_dir
     ctx = JobContext(spark, tables_dir)
-    path = scores_path or f"{shared_dir(spark, 'scores')}/score_versions"
-    version = facts.surprisal_scores(ctx.parsed, ctx.as_of(as_of))
-    (version.withColumn("version", F.date_format("asof_ts", "yyyyMMdd'T'HHmmss.SSS"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
-    written = spark.read.parquet(path)
-    latest = written.agg(F.max("version")).scalar() if as_of is None else \
-        F.date_format(ctx.as_of(as_of), "yyyyMMdd'T'HHmmss.SSS")
-    return written.filter(F.col("version") == latest).drop("version")
+    moment = spark.range(1).select(ctx.as_of(as_of)).first()[0]
+    if moment is None:
+        return ctx.store.read("scores").drop("d")
+    asof = F.lit(moment).cast("timestamp")
+    ctx.store.add_scores(facts.surprisal_scores(ctx.parsed, asof), [moment])
+    return ctx.store.read("scores").filter((F.col("d") == F.to_date(asof)) & (F.col("asof_ts") == asof)).drop("d")
+
+
+def novel_event_report(spark: SparkSession, tables_dir: str, min_bits: float = 10.0) -> DataFrame:
+    """Kinds of event per arrival date that were rare or unseen in the 24 hours before that date.
+
+    The scores of every date are versions of the stored score table, and each
+    date is compared with its own version only.
+    """
+    ctx = JobContext(spark, tables_dir)
+    daily = facts.daily_surprisal_scores(ctx.parsed)
+    ctx.store.add_scores(daily, [r["asof_ts"] for r in daily.select("asof_ts").distinct().collect()])
+    return scores.novel_events(ctx.parsed, ctx.store.read("scores"), min_bits)
 
 
 def event_entropy(spark: SparkSession, tables_dir: str, grain: str = "hour") -> DataFrame:
     """Shannon entropy of the event-type/op mix per bucket and namespace."""
-    return facts.event_entropy(JobContext(spark, tables_dir).counts, grain)
+    return facts.event_entropy(JobContext(spark, tables_dir).count_deltas, grain)
 
 
 # -- dashboard panels ---------------------------------------------------------
 
 def events_by_lane(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Dashboard series: events per minute and lane in a time range."""
-    return panels.events_by(JobContext(spark, tables_dir).counts, "lane", start, end)
+    return panels.events_by(JobContext(spark, tables_dir).count_deltas, "lane", start, end)
 
 
 def events_by_type(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Dashboard series: events per minute and event type in a time range."""
-    return panels.events_by(JobContext(spark, tables_dir).counts, "event_type", start, end)
+    return panels.events_by(JobContext(spark, tables_dir).count_deltas, "event_type", start, end)
 
 
 def events_by_ns(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Dashboard series: events per minute and namespace in a time range."""
-    return panels.events_by(JobContext(spark, tables_dir).counts, "ns", start, end)
+    return panels.events_by(JobContext(spark, tables_dir).count_deltas, "ns", start, end)
 
 
 def events_last_hour(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Total events in the hour before ``as_of`` (0 when none)."""
     ctx = JobContext(spark, tables_dir)
-    return panels.events_last_hour(ctx.counts, ctx.as_of(as_of))
+    return panels.events_last_hour(ctx.count_deltas, ctx.as_of(as_of))
 
 
 def avg_lag_minute(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
@@ -144,7 +153,7 @@ def latency_p95_trend(spark: SparkSession, tables_dir: str, start=None, end=None
 
 def distinct_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted list of lanes that have counts."""
-    return panels.distinct_lanes(JobContext(spark, tables_dir).counts)
+    return panels.distinct_lanes(JobContext(spark, tables_dir).count_deltas)
 
 
 def recent_events(spark: SparkSession, tables_dir: str, as_of=None, limit: int = 200) -> DataFrame:
@@ -161,7 +170,7 @@ def recent_alerts(spark: SparkSession, tables_dir: str, start=None, end=None, li
 def top_noisy_namespaces(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
     """Ten busiest namespaces of the 24 hours before ``as_of``."""
     ctx = JobContext(spark, tables_dir)
-    return panels.top_noisy_namespaces(ctx.counts, ctx.as_of(as_of), k)
+    return panels.top_noisy_namespaces(ctx.count_deltas, ctx.as_of(as_of), k)
 
 
 def latency_series(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
@@ -169,6 +178,25 @@ def latency_series(spark: SparkSession, tables_dir: str, start=None, end=None) -
     return panels.latency_series(JobContext(spark, tables_dir).latency(), start, end)
 
 
+def overview_dashboard(spark: SparkSession, tables_dir: str, as_of=None, start=None, end=None) -> DataFrame:
+    """All numeric panels of the overview dashboard in one table, by default for the six hours before ``as_of``."""
+    ctx = JobContext(spark, tables_dir)
+    now = ctx.as_of(as_of)
+    start, end = now - F.expr("INTERVAL 6 HOURS") if start is None else start, now if end is None else end
+    counts, latency, parsed = ctx.count_deltas, ctx.latency(), ctx.parsed
+    return panels.stacked({
+        "events_by_lane": panels.events_by(counts, "lane", start, end),
+        "events_by_type": panels.events_by(counts, "event_type", start, end),
+        "events_by_ns": panels.events_by(counts, "ns", start, end),
+        "latency_series": panels.latency_series(latency, start, end),
+        "latency_p95_trend": panels.latency_p95_trend(latency, start, end),
+        "avg_lag_minute": panels.avg_lag_minute(parsed, start, end),
+        "op_mix_by_ns": panels.op_mix_by_ns(parsed, start, end),
+        "top_noisy_namespaces": panels.top_noisy_namespaces(counts, now),
+        "events_last_hour": panels.events_last_hour(counts, now),
+    })
+
+
 # -- views --------------------------------------------------------------------
 
 def vw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,6 +326,25 @@ def fact_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.fact_lead_time(JobContext(spark, tables_dir).parsed)
 
 
+def alert_episodes(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Alert storms per service as episodes, with the incidents they led to."""
+    ctx = JobContext(spark, tables_dir)
+    return episodes.alert_episodes(ctx.parsed, ctx.tables.service_aliases(), gap_minutes)
+
+
+def incident_change_trace(spark: SparkSession, tables_dir: str, window_minutes: int = 30) -> DataFrame:
+    """Each incident with the last deploy of its service before it, the commit, its author and tickets."""
+    ctx = JobContext(spark, tables_dir)
+    return joins.incident_change_trace(ctx.parsed, ctx.tables.service_aliases(), window_minutes)
+
+
+def lane_version_overlap(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Two versions of a lane compared event by event during a cut-over."""
+    tables = JobContext(spark, tables_dir).tables
+    events = decode.parse_lanes(tables.lane_messages("cutover_messages"), tables.lane_registry())
+    return cutover.lane_version_overlap(panels.time_filter(events, "ts_event", start, end), tables.lane_registry())
+
+
 # -- features -----------------------------------------------------------------
 
 def align_series(spark: SparkSession, tables_dir: str, grain_minutes: int = 5, start=None, end=None) -> DataFrame:
@@ -344,7 +391,7 @@ def qa_dim_hygiene(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def qa_cardinality(spark: SparkSession, tables_dir: str, limit: int = 10_000) -> DataFrame:
     """Check: distinct namespaces stay under the limit."""
-    return quality.qa_cardinality(JobContext(spark, tables_dir).counts, "ns", limit)
+    return quality.qa_cardinality(JobContext(spark, tables_dir).count_deltas, "ns", limit)
 
 
 def qa_latency_cap(spark: SparkSession, tables_dir: str, limit_ms: int = 30_000) -> DataFrame:
@@ -355,7 +402,7 @@ def qa_latency_cap(spark: SparkSession, tables_dir: str, limit_ms: int = 30_000)
 def qa_drift(spark: SparkSession, tables_dir: str, as_of=None, tolerance: float = 0.5) -> DataFrame:
     """Check per lane: events of the last 7 days against the 7 before."""
     ctx = JobContext(spark, tables_dir)
-    return quality.qa_drift(ctx.counts, ctx.as_of(as_of), tolerance)
+    return quality.qa_drift(ctx.count_deltas, ctx.as_of(as_of), tolerance)
 
 
 def qa_late_events(spark: SparkSession, tables_dir: str, max_lag_ms: int = 30_000) -> DataFrame:

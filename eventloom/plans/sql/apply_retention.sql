@@ -14,8 +14,8 @@ SELECT 'fact_latency_minute',
 FROM latency
 UNION ALL
 SELECT 'fact_jira_start_hour',
-    count(*) FILTER (WHERE (t_hour::DATE + 730)::TIMESTAMP > (SELECT as_of FROM watermark))::BIGINT,
-    count(*) FILTER (WHERE NOT (t_hour::DATE + 730)::TIMESTAMP > (SELECT as_of FROM watermark))::BIGINT
+    count(*) FILTER (WHERE t_hour::DATE + INTERVAL 2 YEAR > (SELECT as_of FROM watermark))::BIGINT,
+    count(*) FILTER (WHERE NOT t_hour::DATE + INTERVAL 2 YEAR > (SELECT as_of FROM watermark))::BIGINT
 FROM (
     SELECT date_trunc('hour', ts_ingest) AS t_hour, ns, source AS lane, count(*) AS c
     FROM parsed WHERE event_type = 'ticket_transition' AND lower(trim(status)) = 'in progress' GROUP BY ALL

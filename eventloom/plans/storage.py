@@ -8,35 +8,32 @@ survives executor loss, and returns what it wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import decode, facts, maintenance, panels, quality, specs
-from ..schema import COUNT_COLUMNS, EVENT_VIEW_COLUMNS, PARSED_COLUMNS
+from ..schema import COUNT_COLUMNS, EVENT_VIEW_COLUMNS, LATENCY_KEYS, PARSED_COLUMNS
 from ..session import has_files, shared_dir
 from ..sources import cdc, landing, sinks
-from ..streaming import lanes
+from ..store import EventStore
+from ..tables import Tables
 from .context import JobContext
 from .streams import run_streams
 
 
 def ingest_lanes_batch(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Decode every lane, store parsed rows by event date and quarantine rejects.
+    """Decode every lane into an event store, by event date, and quarantine rejects.
 
-    Loads into the same ``out`` add up: each appends the records that are not
+    Loads into the same ``out`` add up: each adds the records that are not
     stored yet, so re-running one changes nothing.
     """
-    ctx = JobContext(spark, tables_dir)
-    out = out or shared_dir(spark, "ingest")
-    decoded = ctx.decoded.persist()
-    try:
-        sinks.write_parsed(decode.parsed_events(decoded), f"{out}/parsed")
-        rejects = decode.rejected_records(decoded).withColumn("d", F.to_date("ts_ingest"))
-        landing.append_missing(spark, rejects, f"{out}/rejects", ("lane", "reason"))
-    finally:
-        decoded.unpersist()
-    return sinks.read_parsed(spark, f"{out}/parsed")
+    tables = JobContext(spark, tables_dir).tables
+    store = EventStore(spark, out or shared_dir(spark, "ingest"))
+    store.load(tables.lane_messages(), tables.lane_registry())
+    return store.parsed().select(*PARSED_COLUMNS)
 
 
 def raw_landing(spark: SparkSession, tables_dir: str, as_of=None, ttl_days: int = 3,
@@ -56,15 +53,12 @@ def export_events_csv(spark: SparkSession, tables_dir: str, out: str | None = No
     return sinks.read_csv_export(spark, out, schema)
 
 
-def raw_to_top_namespaces(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
-    """Parse raw records, store minute counts, and rank namespaces from the stored counts."""
+def raw_to_top_namespaces(spark: SparkSession, tables_dir: str | Tables, as_of=None, k: int = 10) -> DataFrame:
+    """Load raw records into a store of their own and rank namespaces by its minute counts."""
     ctx = JobContext(spark, tables_dir)
-    out = shared_dir(spark, "top-ns")
-    maintenance.write_fact_by_day(ctx.counts, f"{out}/fact_events_minute")
-    # The stored counts keep their date partition column, so the look-back
-    # prunes whole days before reading.
-    stored = spark.read.parquet(f"{out}/fact_events_minute")
-    return panels.top_noisy_namespaces(stored, ctx.as_of(as_of), k)
+    store = EventStore(spark, shared_dir(spark, "top-ns"))
+    store.load(ctx.tables.lane_messages(), ctx.tables.lane_registry())
+    return panels.top_noisy_namespaces(store.count_deltas(), ctx.as_of(as_of), k)
 
 
 def build_fact(spark: SparkSession, tables_dir: str, spec: specs.FactSpec = specs.EVENTS_MINUTE) -> DataFrame:
@@ -72,22 +66,30 @@ def build_fact(spark: SparkSession, tables_dir: str, spec: specs.FactSpec = spec
     return specs.build_fact(JobContext(spark, tables_dir).parsed, spec)
 
 
-def apply_retention(spark: SparkSession, tables_dir: str, as_of=None, out: str | None = None) -> DataFrame:
-    """Expire parsed rows and facts past their time to live; report rows kept and removed."""
+def _fact_rows(store: EventStore) -> dict[str, int]:
+    """Rows of each stored table, with one row per key for the facts."""
+    one = F.count(F.lit(1)).alias("n")
+    tables = {"parsed": store.parsed(), "fact_events_minute": store.counts(), "fact_latency_minute": store.lags().select(*LATENCY_KEYS).distinct(),
+              "fact_jira_start_hour": store.read("ticket_starts").select("t_hour", "ns", "lane").distinct()}
+    counted = [df.agg(one).select(F.lit(name).alias("table_name"), "n") for name, df in tables.items()]
+    return {r["table_name"]: r["n"] for r in reduce(DataFrame.unionByName, counted).collect()}
+
+
+def apply_retention(spark: SparkSession, tables_dir: str | Tables, as_of=None) -> DataFrame:
+    """Expire event dates and facts past their time to live; report rows kept and removed.
+
+    Works on the deployment's event store where ``tables_dir`` names one, else
+    on a new store of all records, so that the session's own stays whole.
+    """
     ctx = JobContext(spark, tables_dir)
-    out = out or shared_dir(spark, "retention")
-    parsed = ctx.parsed.persist()
-    r = specs.RETENTION_DAYS
-    tables = {
-        "parsed": (parsed, "ts_event", r["parsed"]),
-        "fact_events_minute": (facts.fact_events_minute(parsed), "t_min", r["fact_events_minute"]),
-        "fact_latency_minute": (facts.fact_latency_minute(parsed), "t_min", r["fact_latency_minute"]),
-        "fact_jira_start_hour": (facts.fact_jira_start_hour(parsed), "t_hour", r["fact_jira_start_hour"]),
-    }
-    report = maintenance.apply_retention(spark, tables, ctx.as_of(as_of), out)
-    result = spark.createDataFrame(report.collect(), report.schema)
-    parsed.unpersist()
-    return result
+    store = EventStore(spark, ctx.tables.store or shared_dir(spark, "retention"))
+    if not ctx.tables.store:
+        store.load(ctx.tables.lane_messages(), ctx.tables.lane_registry())
+    before, now = _fact_rows(store), spark.range(1).select(ctx.as_of(as_of)).first()[0]
+    if now is not None:
+        store.expire(now, specs.RETENTION)
+    kept = _fact_rows(store)
+    return spark.createDataFrame([(name, kept[name], n - kept[name]) for name, n in before.items()], "table_name string, rows_kept long, rows_removed long")
 
 
 def _day_range(df: DataFrame, col: str) -> tuple[dt.date, dt.date]:
@@ -110,12 +112,15 @@ def backfill_window(spark: SparkSession, tables_dir: str, start_day=None, end_da
         maintenance.write_fact_by_day(ctx.counts, counts_path)
     if not has_files(spark, latency_path, "d=*"):
         maintenance.write_fact_by_day(ctx.latency(), latency_path)
-    lo, hi = _day_range(spark.read.parquet(counts_path), "t_min")
+    held = T.StructType([*ctx.counts.schema.fields, T.StructField("d", T.DateType())])
+    lo, hi = _day_range(spark.read.schema(held).parquet(counts_path), "t_min")
+    if lo is None:
+        return ctx.counts.limit(0)
     start = dt.date.fromisoformat(str(start_day)) if start_day else lo
     end = dt.date.fromisoformat(str(end_day)) if end_day else hi
     maintenance.backfill_window(spark, facts.fact_events_minute(ctx.parsed), counts_path, start, end)
     maintenance.backfill_window(spark, facts.fact_latency_minute(ctx.parsed), latency_path, start, end)
-    stored = spark.read.parquet(counts_path)
+    stored = spark.read.schema(held).parquet(counts_path)
     return stored.filter(F.col("d").between(F.lit(start), F.lit(end))).select(*COUNT_COLUMNS)
 
 
@@ -125,24 +130,32 @@ def backfill_full(spark: SparkSession, tables_dir: str, spec: specs.FactSpec = s
     ctx = JobContext(spark, tables_dir)
     out = out or shared_dir(spark, "backfill-full")
     path = f"{out}/{spec.name}"
-    maintenance.backfill_full(spark, specs.build_fact(ctx.parsed, spec), path, spec)
-    return spark.read.parquet(path).select(*COUNT_COLUMNS)
+    fact = specs.build_fact(ctx.parsed, spec)
+    maintenance.backfill_full(spark, fact, path, spec)
+    return spark.read.schema(fact.schema).parquet(path)
 
 
 def compact_additive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the lane streams, then fold their per-batch count deltas into one table."""
-    root = run_streams(spark, tables_dir)
-    return maintenance.compact_counts(spark, lanes.LaneStore(root).path("count_deltas"), f"{root}/compacted_counts")
+    """Run the lane streams, then merge the counts that their batches left into one row per key."""
+    store = EventStore(spark, run_streams(spark, tables_dir))
+    store.compact()
+    return store.read("counts").select(*COUNT_COLUMNS)
+
 
+def qa_snapshot_diff(spark: SparkSession, tables_dir: str | Tables, actual: DataFrame | None = None, expected: DataFrame | None = None) -> DataFrame:
+    """Compare two tables row by row, by default the stored minute counts with their snapshot.
 
-def qa_snapshot_diff(spark: SparkSession, tables_dir: str, expected_path: str | None = None) -> DataFrame:
-    """Current minute counts against a saved snapshot (saved now when none is given)."""
+    The snapshot lies beside the event store and is the fact as the first run
+    of this check found it.
+    """
     ctx = JobContext(spark, tables_dir)
-    if expected_path is None:
-        expected_path = f"{shared_dir(spark, 'snapshot')}/fact_events_minute"
-        maintenance.save_snapshot(ctx.counts, expected_path)
-    expected = spark.read.parquet(expected_path).select(*COUNT_COLUMNS)
-    return quality.qa_snapshot_diff(ctx.counts.select(*COUNT_COLUMNS), expected)
+    actual = ctx.counts if actual is None else actual
+    if expected is None:
+        path = f"{ctx.store.root}/snapshots/fact_events_minute"
+        if not has_files(spark, path, "_SUCCESS"):
+            maintenance.save_snapshot(ctx.counts, path)
+        expected = spark.read.schema(actual.schema).parquet(path)
+    return quality.qa_snapshot_diff(actual, expected)
 
 
 def ingest_cdc_changes(spark: SparkSession, tables_dir: str, collections=cdc.DEFAULT_COLLECTIONS) -> DataFrame:
@@ -167,3 +180,17 @@ def mirror_cdc_documents(spark: SparkSession, tables_dir: str, collections=cdc.D
     cdc.merge_documents(state, second).write.mode("overwrite").parquet(f"{out}/state_v2")
     changes.unpersist()
     return cdc.live_documents(spark.read.parquet(f"{out}/state_v2"))
+
+
+def document_history(spark: SparkSession, tables_dir: str | Tables, collections=cdc.DEFAULT_COLLECTIONS) -> DataFrame:
+    """Every state a watched document has had, with the period it held."""
+    return cdc.document_history(cdc.cdc_to_envelope(JobContext(spark, tables_dir).tables.cdc_changes(), collections))
+
+
+def audit_landing(spark: SparkSession, tables_dir: str | Tables, out: str | None = None) -> DataFrame:
+    """Records that never arrived, per topic partition; the missing offset ranges are written to ``out``, to fetch them again."""
+    raw = JobContext(spark, tables_dir).tables.lane_messages()
+    path = f"{out or shared_dir(spark, 'audit')}/missing_ranges"
+    ranges = landing.missing_ranges(raw)
+    ranges.write.parquet(path)
+    return landing.audit_landing(raw, spark.read.schema(ranges.schema).parquet(path))

@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..schema import RECORD_KEY
+from ..operators.asof import neighbours
+from ..schema import RAW_LANE_SCHEMA, RECORD_KEY
 from ..session import has_files
 
+#: Offsets of a partition that one task puts in order.
+OFFSETS_AT_ONCE = 1 << 20
 LANDING_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "msg_key", "ts_ingest", "value", "d"]
 
 
@@ -37,7 +41,8 @@ def land_raw(spark: SparkSession, raw: DataFrame, path: str, as_of: Column, ttl_
     staged = raw.withColumn("d", F.to_date("ts_ingest"))
     staged = retained(staged, as_of, ttl_days).dropDuplicates(RECORD_KEY)
     append_missing(spark, staged.select(*LANDING_COLUMNS), path)
-    return retained(spark.read.parquet(path), as_of, ttl_days).select(*LANDING_COLUMNS)
+    stored = T.StructType([*RAW_LANE_SCHEMA.fields, T.StructField("d", T.DateType())])
+    return retained(spark.read.schema(stored).parquet(path), as_of, ttl_days).select(*LANDING_COLUMNS)
 
 
 def append_missing(spark: SparkSession, staged: DataFrame, path: str, sort_cols: tuple[str, ...] = tuple(RECORD_KEY)) -> None:
@@ -66,3 +71,27 @@ def start_landing_stream(spark: SparkSession, raw_stream: DataFrame, path: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def missing_ranges(raw: DataFrame) -> DataFrame:
+    """``topic, kafka_partition, from_offset, to_offset``: the offsets between the first and last of a partition that never arrived."""
+    steps = neighbours(raw, ["topic", "kafka_partition"], "kafka_offset", OFFSETS_AT_ONCE).filter(F.col("kafka_offset") - F.col("previous") > 1)
+    return steps.select("topic", "kafka_partition", (F.col("previous") + 1).alias("from_offset"), (F.col("kafka_offset") - 1).alias("to_offset"))
+
+
+def audit_landing(raw: DataFrame, missing: DataFrame) -> DataFrame:
+    """Per topic partition: offsets, copies, what is ``missing`` (see :func:`missing_ranges`) and the longest time without an arrival.
+
+    Offsets and arrival times are ordered in pieces, so a partition with most
+    of the records is spread over tasks.
+    """
+    keys = ["topic", "kafka_partition"]
+    rows = raw.groupBy(*keys).agg(F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"), F.count(F.lit(1)).alias("n"))
+    gaps = missing.groupBy(*keys).agg(F.sum(F.col("to_offset") - F.col("from_offset") + 1).alias("missing"), F.min("from_offset").alias("first_missing"))
+    arrivals = neighbours(raw.select(*keys, F.unix_micros("ts_ingest").alias("us")), keys, "us", 3_600_000_000)
+    silence = arrivals.groupBy(*keys).agg((F.max(F.col("us") - F.col("previous")) / 1e6).alias("longest_silence_s"))
+    gone = F.coalesce("missing", F.lit(0))
+    records = F.col("last_offset") - F.col("first_offset") + 1 - gone
+    return rows.join(gaps, keys, "left").join(silence, keys, "left").select(
+        *keys, "first_offset", "last_offset", records.alias("records"), (F.col("n") - records).alias("copies"), gone.alias("missing"), "first_missing",
+        F.coalesce("longest_silence_s", F.lit(0.0)).alias("longest_silence_s"))

@@ -14,27 +14,27 @@ from .session import ensure_utc
 
 
 class Tables:
-    """Named Parquet tables under one root folder."""
+    """Named Parquet tables under one root folder, and the event store that jobs read, if the deployment keeps one."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, store: str | None = None):
         self.spark = ensure_utc(spark)
         self.root = root.rstrip("/")
+        self.store = store
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def exists(self, name: str) -> bool:
-        """Whether ``<root>/<name>`` (a folder, for example a stored table) exists."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+    def state(self, *names: str) -> int:
+        """A number that changes when files of these tables come, go or change; no content is read."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([self.path(n) for n in names])
+        return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def lane_messages(self) -> DataFrame:
-        df = self.read("lane_messages")
+    def lane_messages(self, name: str = "lane_messages") -> DataFrame:
+        """Raw records of lane topics; ``name`` is that of any table with their layout."""
+        df = self.read(name)
         return df.select(
             F.col("topic").cast("string"),
             F.col("kafka_partition").cast("int"),

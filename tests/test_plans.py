@@ -2,6 +2,7 @@
 
 import os
 
+from eventloom.operators import facts
 from eventloom.plans import jobs
 
 
@@ -19,7 +20,7 @@ def test_core_jobs_have_no_python_udfs(spark, data_root):
 
 def test_counts_scan_reads_only_needed_columns(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
-    plan = _plan(jobs.fact_events_minute(spark, tables))
+    plan = _plan(facts.fact_events_minute(jobs.parsed_events(spark, tables)))
     lines = plan.splitlines()
     scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "lane_messages" in line]
     assert scans and all("msg_key" not in lines[i] for i in scans)
@@ -29,5 +30,5 @@ def test_counts_scan_reads_only_needed_columns(spark, data_root):
 
 
 def test_registry_is_broadcast(spark, data_root):
-    plan = _plan(jobs.fact_events_minute(spark, os.path.join(data_root, "sf0.001")))
+    plan = _plan(jobs.parsed_events(spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan

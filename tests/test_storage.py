@@ -84,35 +84,9 @@ def test_build_fact_reproduces_minute_counts(spark):
     assert specs.build_fact(parsed, spec).agg(F.sum("c")).first()[0] == parsed.count()
 
 
-def test_retention_boundary(spark, scratch):
-    rows = spark.createDataFrame([(dt.datetime(2026, 1, 1, 23, 0),), (dt.datetime(2026, 1, 2, 0, 0),)], "t_min timestamp")
-    as_of = F.lit(dt.datetime(2026, 1, 3, 0, 0)).cast("timestamp")
-    report = maintenance.apply_retention(spark, {"t": (rows, "t_min", 1)}, as_of, scratch).first()
-    # 2026-01-01 + 1 day = 2026-01-02 00:00 <= as_of: expired; 2026-01-02 + 1 day > as_of? no, equal: expired too.
-    assert (report.rows_kept, report.rows_removed) == (0, 2)
-    as_of = F.lit(dt.datetime(2026, 1, 2, 23, 59)).cast("timestamp")
-    report = maintenance.apply_retention(spark, {"t": (rows, "t_min", 1)}, as_of, scratch + "/b").first()
-    assert (report.rows_kept, report.rows_removed) == (1, 1)
-
-
 def test_snapshot_diff_reports_surplus_both_ways(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y")], "n int, s string")
     e = spark.createDataFrame([(1, "x"), (3, "z")], "n int, s string")
     got = sorted((r.side, json.loads(r.row_json)["n"], r.n) for r in quality.qa_snapshot_diff(a, e).collect())
     assert got == [("extra", 1, 1), ("extra", 2, 1), ("missing", 3, 1)]
     assert quality.qa_snapshot_diff(a, a).count() == 0
-
-
-def test_jobs_read_a_stored_parsed_table(spark, data_root, tmp_path):
-    from eventloom.plans import jobs, storage
-    src = os.path.join(data_root, "sf0.001")
-    tables = tmp_path / "tables"
-    tables.mkdir()
-    for name in ("lane_messages", "lane_registry", "service_aliases"):
-        os.symlink(os.path.join(src, f"{name}.parquet"), tables / f"{name}.parquet")
-    from_raw = sorted(map(tuple, jobs.fact_events_minute(spark, str(tables)).collect()))
-    storage.ingest_lanes_batch(spark, str(tables), out=str(tables))
-    files = jobs.fact_events_minute(spark, str(tables)).inputFiles()
-    assert files and all("/parsed/" in f for f in files)
-    assert sorted(map(tuple, jobs.fact_events_minute(spark, str(tables)).collect())) == from_raw
-    assert jobs.fact_mttd(spark, str(tables)).count() == jobs.fact_mttd(spark, src).count()
