@@ -29,11 +29,13 @@ def _lines(text: Column) -> Column:
 
 
 def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """``_id, _text_hash, _dropped``: per document with repeated lines, a map from the number of a
-    64-line group to the bits of its lines to drop.  Groups without such lines are left out."""
+    """``_id, _text_hash, _dropped``: per document with repeated lines, the numbers of its 64-line groups
+    with the bits of the lines to drop.  Groups without such lines are left out."""
     spark = docs.sparkSession
     id_, pieces = id_order(F.col("doc_id")), 2 ** shard_bits(spark)
-    lines = (docs.select(id_.alias("_id"), F.xxhash64("text").alias("_text_hash"), F.posexplode(_lines(F.col("text"))).alias("_pos", "_line"))
+    # The text is hashed before it is taken apart, once and not for every line.
+    lines = (docs.select(id_.alias("_id"), F.xxhash64("text").alias("_text_hash"), "text")
+             .select("_id", "_text_hash", F.posexplode(_lines(F.col("text"))).alias("_pos", "_line"))
              .select("_id", "_text_hash", "_pos", line_key(F.col("_line")).alias("_key"))
              .filter(F.length("_key") >= min_chars)
              .select("_id", "_text_hash", "_pos", F.xxhash64("_key").alias("_h"), F.hash("_key").alias("_h2"),
@@ -51,7 +53,15 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     bit = F.expr("shiftleft(1L, _pos % 64)")
     return (later.unionByName(heads)
             .groupBy("_id", "_text_hash", F.expr("_pos div 64").cast("int").alias("_group")).agg(F.bit_or(bit).alias("_bits"))
-            .groupBy("_id", "_text_hash").agg(F.map_from_entries(F.collect_list(F.struct("_group", "_bits"))).alias("_dropped")))
+            .groupBy("_id", "_text_hash").agg(F.collect_list(F.struct("_group", "_bits")).alias("_dropped")))
+
+
+def _places(dropped: str) -> Column:
+    """The line numbers that the bits of a document's groups stand for."""
+    def of_group(group: Column) -> Column:
+        places = F.sequence(group["_group"] * 64, group["_group"] * 64 + 63)
+        return F.filter(places, lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), i % 64).bitwiseAND(group["_bits"]) != 0)
+    return F.flatten(F.transform(dropped, of_group))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
@@ -65,13 +75,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     are, except ones named ``n_lines`` or ``n_dropped``, which are replaced.
     """
     bitmaps = repeated_line_bitmaps(docs, min_chars)
-    rows = docs.drop("n_lines", "n_dropped").select("*", id_order(F.col("doc_id")).alias("_id"), F.xxhash64("text").alias("_text_hash"))
-    joined = rows.join(bitmaps, ["_id", "_text_hash"], "left")
-    kept = F.when(F.col("_dropped").isNull(), _lines(F.col("text"))).otherwise(F.filter(
-        _lines(F.col("text")),
-        lambda _, i: F.coalesce(F.try_element_at("_dropped", F.floor(i / 64).cast("int")), F.lit(0)).bitwiseAND(
-            F.call_function("shiftleft", F.lit(1).cast("long"), (i % 64).cast("int"))) == 0))
-    dropped = F.coalesce(F.aggregate(F.map_values("_dropped"), F.lit(0), lambda n, bits: n + F.bit_count(bits)), F.lit(0))
+    rows = docs.select(F.struct("*").alias("_doc"), id_order(F.col("doc_id")).alias("_id"), F.xxhash64("text").alias("_text_hash"), "text")
+    joined = (rows.join(bitmaps, ["_id", "_text_hash"], "left")
+              .select("_doc", _lines(F.col("text")).alias("_lines"), F.coalesce(_places("_dropped"), F.array().cast("array<int>")).alias("_gone")))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    kept = F.when(F.size("_gone") == 0, F.col("_lines")).otherwise(F.transform(stay, lambda i: F.get("_lines", i)))
     return joined.select(
-        *[F.array_join(kept, "\n").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
-        F.size(_lines(F.col("text"))).cast("long").alias("n_lines"), dropped.cast("long").alias("n_dropped"))
+        *[F.array_join(kept, "\n").alias("text") if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        F.size("_lines").cast("long").alias("n_lines"), F.size("_gone").cast("long").alias("n_dropped"))

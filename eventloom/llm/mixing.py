@@ -58,57 +58,86 @@ def slot_schedule(targets: DataFrame, n_slots: int) -> DataFrame:
     return running_total(reliable_checkpoint(slots), "place", "_order", "_one", "turn").select("slot", "place", "turn")
 
 
-def _taken(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = 3) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``mix_sources`` with their ``place``, ``_start`` and ``_order`` in the shuffled source, and the targets."""
+def _shuffled(docs: DataFrame, weights: tuple[int, ...], max_repeat: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, size, place, _start``: where each document's words begin in its shuffled source; and the targets of the sources."""
     rows = reliable_checkpoint(docs.select("doc_id", F.col("source").alias("_source"), word_count(F.col("text")).alias("size"))
                                .withColumn("_order", F.xxhash64("doc_id", "size")))
     targets = reliable_checkpoint(source_targets(rows, weights, max_repeat))
-    words = F.round("target").cast("long")  # the cap is a whole number, so this is never above it
-    plan = (targets.withColumn("_words", words)
-            .select(F.col("_source").alias("_of"), "place", "source_size", "target",
-                    F.expr("_words div greatest(source_size, 1)").alias("_passes"), F.expr("_words % greatest(source_size, 1)").alias("_rest")))
-    last_pass = F.greatest(F.least(F.col("_start") + F.col("size"), F.col("_rest")) - F.col("_start"), F.lit(0))
-    taken = (running_total(rows, "_source", "_order", "size", "_start").join(plan, F.col("_source").eqNullSafe(F.col("_of")))
-             .select("doc_id", "size", "source_size", "target", (F.col("_passes") * F.col("size") + last_pass).cast("long").alias("taken"),
-                     "place", "_start", "_order"))
-    return taken, targets
-
-
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = 3) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, taken``, the last in words that the mix takes.
-
-    A document is taken ``taken / size`` times; the one in which the last pass
-    over its source ends, in part.  None is taken more than ``max_repeat`` times.
+    named = targets.select(F.col("_source").alias("_of"), "place", "source_size", "target")
+    placed = running_total(rows, "_source", "_order", "size", "_start").join(named, F.col("_source").eqNullSafe(F.col("_of")))
+    return placed.select("doc_id", "size", "place", "source_size", "target", "_start", "_order"), targets
+
+
+def scheduled_blocks(targets: DataFrame, slot_words: int, n_slots: int) -> DataFrame:
+    """``place, turn, slot, upto``: the slot of each block of a source's shuffled words, and the word with which its last block ends.
+
+    The n-th slot of a source takes its n-th block.  Blocks have ``slot_words``
+    words; the last one is shorter, so that the source gives its target to the
+    word.  Rounding can leave a source a few blocks more than slots; these are
+    spread over the schedule by the same sequence of points.
+    """
+    upto = F.round("target").cast("long")  # the cap is a whole number, so this is never above it
+    blocks = (targets.select(F.col("place").alias("_place"), upto.alias("upto")).filter("upto > 0")
+              .withColumn("_turn", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("upto") - 1) / slot_words)))))
+    left_over = F.floor((F.col("_place") + F.col("_turn") + 0.5) * GOLDEN % 1 * n_slots)
+    return (blocks.join(slot_schedule(targets, n_slots), (F.col("_place") == F.col("place")) & (F.col("_turn") == F.col("turn")), "left")
+            .select(F.col("_place").alias("place"), F.col("_turn").alias("turn"), F.coalesce("slot", left_over).alias("slot"), "upto"))
+
+
+def _mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = 3,
+           min_slot: int = 16, max_slot: int = 4096, slots: int = 2**20) -> tuple[DataFrame, int]:
+    """One row per document with ``taken``, the words of it in scheduled blocks, and ``slots``, where each copy begins; and the number of slots."""
+    rows, targets = _shuffled(docs, weights, max_repeat)
+    rows = reliable_checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    total = targets.agg(F.sum("source_size")).first()[0] or 0
+    slot_words = min(max_slot, max(min_slot, total // slots))
+    n_slots = max(1, round(total / slot_words))
+    blocks = scheduled_blocks(targets, slot_words, n_slots)
+    # A source is read again and again; each pass meets the blocks that its documents reach into.
+    begin = F.col("_copy") * F.col("source_size") + F.col("_start")
+    passes = (rows.filter("size > 0").select("_row", "size", "source_size", "_start", F.col("place").alias("_place"), F.explode(F.sequence(F.lit(0), F.lit(max_repeat - 1))).alias("_copy"))
+              .select("_row", "_place", "_copy", begin.alias("_from"), (begin + F.col("size")).alias("_to"))
+              .withColumn("_turn", F.explode(F.sequence(F.floor(F.col("_from") / slot_words), F.floor((F.col("_to") - 1) / slot_words)))))
+    inside = (F.least("_to", (F.col("_turn") + 1) * slot_words, "upto") - F.greatest("_from", F.col("_turn") * slot_words))
+    met = (passes.join(blocks, (F.col("_place") == F.col("place")) & (F.col("_turn") == F.col("turn"))).select("_row", "_copy", "_turn", "slot", inside.alias("words"))
+           .filter("words > 0").groupBy("_row", "_copy").agg(F.sum("words").alias("words"), F.min_by("slot", "_turn").alias("slot"))
+           .groupBy("_row").agg(F.sum("words").alias("taken"), F.transform(F.sort_array(F.collect_list(F.struct("_copy", "slot"))), lambda c: c["slot"]).alias("slots")))
+    return rows.join(met, "_row", "left").withColumn("taken", F.coalesce("taken", F.lit(0))), n_slots
+
+
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """One row per document: ``doc_id, size, source_size, target, taken, first_slot``.
+
+    ``taken`` are the words of the document that lie in scheduled blocks, and
+    ``first_slot`` is the slot in which the first of them come (null if none do).
+    A document is taken ``taken / size`` times; the one in which the last block
+    of its source ends, in part.  None is taken more than ``max_repeat`` times.
     Each source gives its target to the word, however small it is next to the
     corpus.  Null texts and texts without words have size 0 and are taken 0 words.
     Rows without a source form one of their own.  Repeated rows count each.  The
     order in a source hangs on a hash of id and size alone, so reruns agree.
+    ``weights`` repeat over the sources; a slot has the words of the corpus over
+    ``slots``, within ``min_slot`` and ``max_slot``.
     """
-    return _taken(docs, weights, max_repeat)[0].select("doc_id", "size", "source_size", "target", "taken")
+    return _mixed(docs, **options)[0].select("doc_id", "size", "source_size", "target", "taken", F.get("slots", F.lit(0)).alias("first_slot"))
 
 
-def mixed_documents(docs: DataFrame, min_slot: int = 16, max_slot: int = 4096, slots: int = 2**20, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: each as often as it is taken, part of a time rounded; ones without words stay once.
 
     ``mix_slot`` is the slot of the schedule in which that copy begins; read in
-    this order, every stretch has each source close to its share.  A slot has the
-    words of the corpus over ``slots``, within ``min_slot`` and ``max_slot``.  Rows
-    that share an id are taken equally often.  All other columns stay as they are.
+    this order, every stretch has each source close to its share.  Rows that
+    share an id are taken equally often.  All other columns stay as they are; one
+    named ``mix_slot`` is replaced.  Options are those of ``mix_sources``.
     """
-    taken, targets = _taken(docs, **options)
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    slot_words = min(max_slot, max(min_slot, total // slots))
-    n_slots = round(total / slot_words)
+    mixed, n_slots = _mixed(docs, **options)
     share = F.when(F.sum("size") == 0, F.lit(1.0)).otherwise(F.sum("taken") / F.sum("size"))
-    times = (taken.groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.round(share).cast("int").alias("_times"), F.sum("size").alias("_size"), F.min(F.struct("place", "_start", "source_size", "_order")).alias("_at"))
-             .filter(F.col("_times") > 0))
-    # documents without words fill no block: a negative turn names their slot
-    any_slot = F.pmod("_at._order", F.lit(max(1, n_slots)))
-    block = F.floor((F.col("_copy") * F.col("_at.source_size") + F.col("_at._start")) / slot_words)
-    copies = (times.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-              .select("_id", F.col("_at.place").alias("_place"), F.when(F.col("_size") == 0, -1 - any_slot).otherwise(block).alias("_turn")))
-    left_over = F.floor((F.col("_place") + F.col("_turn") + 0.5) * GOLDEN % 1 * max(1, n_slots))
-    placed = (copies.join(slot_schedule(targets, n_slots), (F.col("_place") == F.col("place")) & (F.col("_turn") == F.col("turn")), "left")
-              .select("_id", F.when(F.col("_turn") < 0, -1 - F.col("_turn")).otherwise(F.coalesce("slot", left_over)).alias("mix_slot")))
-    return docs.join(placed, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns, "mix_slot")
+    times = mixed.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.round(share).cast("int").alias("_times"), F.max_by("slots", F.struct(F.size("slots"), "_start")).alias("_slots"), F.min("_order").alias("_order"))
+    # Documents without words fill no block; a hash gives them a slot.
+    slot = F.coalesce(F.get("_slots", F.col("_copy")), F.element_at("_slots", -1), F.pmod("_order", F.lit(n_slots)))
+    copies = (times.filter("_times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
+              .select("_id", slot.alias("_slot")))
+    rows = docs.select(F.struct("*").alias("_doc"), F.col("doc_id").alias("_key"))
+    return (rows.join(copies, F.col("_key").eqNullSafe(F.col("_id")))
+            .select(*[F.col("_doc")[c].alias(c) for c in docs.columns if c != "mix_slot"], F.col("_slot").alias("mix_slot")))

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -218,6 +219,43 @@ def test_packing_fills_batches_and_limits_are_best(docs, rows):
     assert cost(packing.bucket_limits(lengths, 3)) == best
 
 
+def test_limits_of_many_lengths_are_the_best():
+    rng = random.Random(1)
+    for size in (1, 2, 40):
+        histogram = [(length, rng.randint(1, 50)) for length in sorted(rng.sample(range(1, 5000), size))]
+        best = {(0, 0): 0}
+        for buckets in range(1, 6):
+            for end in range(buckets, size + 1):
+                best[buckets, end] = min(best[buckets - 1, start] + histogram[end - 1][0] * sum(n for _, n in histogram[start:end])
+                                         for start in range(end) if (buckets - 1, start) in best)
+        limits = packing.bucket_limits(histogram, 5)
+        padded = sum(n * min(x for x in limits if x >= length) for length, n in histogram)
+        assert len(limits) <= 5 and padded == min(best[b, size] for b in range(1, 6) if (b, size) in best)
+
+
+def test_batches_follow_a_given_order(spark):
+    docs = spark.createDataFrame([(i, "w w w", 999 - i) for i in range(1000)], "doc_id long, text string, place int")
+    got = by_id(packing.pack_batches(docs, batch_tokens=30, order="place"))
+    assert all(got[i].batch == (999 - i) // 10 for i in range(1000))
+
+
+def test_a_text_of_very_many_lines_takes_time_in_proportion(spark):
+    line = "the same long line number {}"
+    docs = spark.createDataFrame([(i, "\n".join(map(line.format, range(i % 2, 60_000)))) for i in range(2)], "doc_id long, text string")
+    start = time.monotonic()
+    got = by_id(line_dedup.drop_repeated_lines(docs))
+    assert (got[0].n_dropped, got[1].n_lines, got[1].n_dropped, got[1].text) == (0, 59_999, 59_999, "")
+    assert time.monotonic() - start < 30
+
+
+def test_columns_of_any_name_are_carried_along(spark):
+    names = ["_id", "_doc", "_key", "_lines", "_slot", "_text_hash", "mix_slot", "place", "size"]
+    docs = spark.createDataFrame([(1, "a line that is long", "s", *range(9)), (2, "a line that is long\nmore", "s", *range(9))],
+                                 "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    assert {r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {"a line that is long", "more"}
+    assert {(r["_id"], r["place"]) for r in mixing.mixed_documents(docs).collect()} == {(0, 7)}
+
+
 def test_shards_fit_and_only_large_ones_split(docs, rows):
     got = sharding.assign_shards(docs, max_bytes=3000).collect()
     shards = {r.shard: r for r in got}
