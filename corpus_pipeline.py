@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm.common import read_table
+from eventloom.llm.common import read_table, word_count
 from eventloom.llm.line_dedup import drop_repeated_lines
 from eventloom.llm.mixing import mixed_documents
 from eventloom.llm.near_dedup import near_duplicates
@@ -30,8 +30,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Lines stay only in the first document that has them; ``n_chars`` follows the text."""
-    kept = drop_repeated_lines(docs)
+    """Lines stay only in the first document that has them; ``n_chars`` follows the text.
+
+    A document that loses all its words that way is a copy and goes as well.
+    """
+    kept = drop_repeated_lines(docs).filter((F.col("n_dropped") == 0) | (word_count(F.col("text")) > 0))
     return kept.select(*[F.char_length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
 
 
@@ -47,8 +50,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of each document in the training batches; a loader takes the texts from the stage before by ``doc_id``."""
-    return pack_batches(docs)
+    """The place of each document in the training batches, in the order of the mix; a loader takes the texts from the stage before by ``doc_id``."""
+    return pack_batches(docs, order="mix_slot")
 
 
 STAGES = [
