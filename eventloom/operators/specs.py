@@ -35,7 +35,7 @@ class FactSpec:
     ns_cardinality_max: int | None = None
 
 
-# The minute-count fact as the reference configuration describes it.
+# The minute-count fact, stated as a spec.
 EVENTS_MINUTE = FactSpec(
     name="fact_events_minute",
     keys=("ns", "event_type", "op", "source AS lane"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import decode, facts, maintenance, panels, quality, specs
+from ..operators import facts, maintenance, panels, quality, specs
 from ..schema import COUNT_COLUMNS, EVENT_VIEW_COLUMNS, LATENCY_KEYS, PARSED_COLUMNS
 from ..session import has_files, shared_dir
 from ..sources import cdc, landing, sinks
@@ -132,7 +132,7 @@ def backfill_full(spark: SparkSession, tables_dir: str, spec: specs.FactSpec = s
     path = f"{out}/{spec.name}"
     fact = specs.build_fact(ctx.parsed, spec)
     maintenance.backfill_full(spark, fact, path, spec)
-    return spark.read.schema(fact.schema).parquet(path)
+    return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
 
 
 def compact_additive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,21 +165,20 @@ def ingest_cdc_changes(spark: SparkSession, tables_dir: str, collections=cdc.DEF
 
 def mirror_cdc_documents(spark: SparkSession, tables_dir: str, collections=cdc.DEFAULT_COLLECTIONS,
                          out: str | None = None) -> DataFrame:
-    """Upsert the change records into a stored document state and serve live documents.
+    """Merge the change records into the documents stored under ``out`` and serve the live ones.
 
-    Changes are merged in two halves (by ingest time) to exercise the
-    incremental path; the state of each merge is written as a new version.
+    Each run writes a new version of the state, built from the last whole one;
+    changes that it has seen already do no harm.
     """
-    ctx = JobContext(spark, tables_dir)
-    out = out or shared_dir(spark, "mirror")
-    changes = cdc.cdc_to_envelope(ctx.tables.cdc_changes(), collections).persist()
-    mid = changes.select(F.percentile_approx(F.unix_micros("ts_ingest"), 0.5)).scalar()
-    first, second = changes.filter(F.unix_micros("ts_ingest") <= mid), changes.filter(F.unix_micros("ts_ingest") > mid)
-    cdc.merge_documents(None, first).write.mode("overwrite").parquet(f"{out}/state_v1")
-    state = spark.read.parquet(f"{out}/state_v1")
-    cdc.merge_documents(state, second).write.mode("overwrite").parquet(f"{out}/state_v2")
-    changes.unpersist()
-    return cdc.live_documents(spark.read.parquet(f"{out}/state_v2"))
+    changes = cdc.cdc_to_envelope(JobContext(spark, tables_dir).tables.cdc_changes(), collections)
+    folder, version, state = f"{out or shared_dir(spark, 'mirror')}/documents", 0, None
+    while has_files(spark, f"{folder}/{version}"):
+        if has_files(spark, f"{folder}/{version}", "_SUCCESS"):
+            state = spark.read.parquet(f"{folder}/{version}")
+        version += 1
+    merged = cdc.merge_documents(state, changes)
+    merged.write.parquet(f"{folder}/{version}")
+    return cdc.live_documents(spark.read.schema(merged.schema).parquet(f"{folder}/{version}"))
 
 
 def document_history(spark: SparkSession, tables_dir: str | Tables, collections=cdc.DEFAULT_COLLECTIONS) -> DataFrame:

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+from eventloom.plans import storage
 from eventloom.schema import RAW_CDC_SCHEMA
 from eventloom.sources import cdc
 
@@ -40,3 +41,12 @@ def test_cdc_envelope_and_mirror(spark):
     # An older change replayed after the delete does not bring the document back.
     older = cdc.cdc_to_envelope(_rows(spark, [(b, _change("u", b, 1500, "late"))]))
     assert sorted(r.event_id for r in cdc.live_documents(cdc.merge_documents(again, older)).collect()) == [a]
+
+
+def test_each_run_merges_into_the_stored_documents(spark, scratch):
+    a, b = "a" * 24, "b" * 24
+    for load, values in enumerate([[(a, _change("c", a, 1000, "created")), (b, _change("c", b, 1000, "created"))],
+                                   [(a, _change("u", a, 3000, "paid")), (b, _change("d", b, 2000))], [(b, _change("u", b, 1500, "late"))]]):
+        _rows(spark, values).write.parquet(f"{scratch}/{load}/cdc_changes.parquet")
+    runs = [sorted((r.event_id, r.status) for r in storage.mirror_cdc_documents(spark, f"{scratch}/{load}", out=f"{scratch}/kept").collect()) for load in (0, 1, 2, 0)]
+    assert runs == [[(a, "created"), (b, "created")], [(a, "paid")], [(a, "paid")], [(a, "paid")]]
