@@ -1,4 +1,4 @@
-"""Comparison of two versions of a lane that run side by side."""
+"""Two versions of a lane that run side by side: comparing them, and joining them into one history."""
 
 from __future__ import annotations
 
@@ -33,3 +33,32 @@ def lane_version_overlap(parsed: DataFrame, registry: DataFrame) -> DataFrame:
     outcome = (F.when(F.col("new_records") == 0, "old_only").when(F.col("old_records") == 0, "new_only")
                .when(F.col("differ"), "changed").otherwise("same"))
     return events.select("lane", "old_version", "new_version", "ns", "event_id", "ts_event", "old_records", "new_records", outcome.alias("outcome"))
+
+
+def from_newest_version(records: DataFrame) -> DataFrame:
+    """The records of each event (``lane, ns, event_id, ts_event``) from the highest version that has it.
+
+    Repeats within that version stay.  An event that reached one version only is kept.
+    """
+    newest = records.groupBy(*EVENT).agg(F.max("version").alias("version"))
+    return records.join(newest, [*EVENT, "version"], "left_semi")
+
+
+def update_history(store) -> None:
+    """Bring the table ``history`` of an event store up to date with its records.
+
+    All records of an event have the same event date, so only dates with
+    records that the history wasn't made from are done again, each as a whole.
+    A late record of the newer version thereby takes the place of the older
+    version's, and the order of loads doesn't matter.
+    """
+    records = [f["folder"] for f in store.folders("records") if "/rejected=false/" in f["folder"]]
+    done = {folder for entry in store.log() for folder in entry.get("made_from", [])}
+    date = lambda folder: folder.rsplit("d=", 1)[1]
+    changed = {date(f) for f in records if f not in done}
+    if not changed:
+        return
+    sources = [f for f in records if date(f) in changed]
+    merged = from_newest_version(store.read("records", sources).withColumn("lane", F.col("source")))
+    store.commit(store.new_attempt("history"), {"history": merged}, [f["folder"] for f in store.folders("history") if date(f["folder"]) in changed],
+                 made_from=sources)

@@ -93,6 +93,8 @@ REFERENCE_SQL = {
     "novel_event_report": "novel_event_report",
     "incident_change_trace": "incident_change_trace",
     "overview_dashboard": "overview_dashboard",
+    "publish_checked_facts": "publish_checked_facts",
+    "ticket_delivery_timeline": "ticket_delivery_timeline",
 }
 
 # Results whose row order is part of the answer.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, cutover, decode, dims, episodes, facts, features, joins, panels, quality, risk, scorecard, scores, vectors, views
+from ..operators import approx, cutover, decode, dims, episodes, facts, features, joins, panels, quality, risk, scorecard, scores, vectors, views, work_items
 from .context import JobContext
 
 
@@ -345,6 +345,16 @@ def lane_version_overlap(spark: SparkSession, tables_dir: str, start=None, end=N
     return cutover.lane_version_overlap(panels.time_filter(events, "ts_event", start, end), tables.lane_registry())
 
 
+def link_work_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets, commits, deploys and comments grouped by the piece of work they belong to."""
+    return work_items.link_work_items(JobContext(spark, tables_dir).parsed)
+
+
+def ticket_delivery_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticket from opening through first commit and deploy to done."""
+    return work_items.ticket_delivery_timeline(JobContext(spark, tables_dir).parsed)
+
+
 # -- features -----------------------------------------------------------------
 
 def align_series(spark: SparkSession, tables_dir: str, grain_minutes: int = 5, start=None, end=None) -> DataFrame:

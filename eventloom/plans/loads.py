@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import lane_facts
+from ..operators import cutover, lane_facts, publishing
 from ..session import shared_dir
 from ..sources import landing
 from ..sources.raw import jsonl_stream, lines_to_raw, parquet_lane_stream
@@ -84,3 +84,26 @@ def build_lane_facts(spark: SparkSession, tables_dir: str | Tables, out: str | N
     """Build for each lane the facts its registry entries ask for, store them by lane, and report what each holds."""
     ctx = JobContext(spark, tables_dir)
     return lane_facts.build_lane_facts(ctx.parsed, ctx.tables.lane_registry(), out or shared_dir(spark, "lane-facts"))
+
+
+def publish_checked_facts(spark: SparkSession, tables_dir: str | Tables, out: str | None = None, max_ns: int = 10_000, limit_ms: int = 30_000) -> DataFrame:
+    """Publish minute counts and latency of those lanes and dates that pass their quality gates, and report the gates.
+
+    Dashboards read the event store at ``out``.  A date that fails keeps there
+    what an earlier run published of it.
+    """
+    ctx = JobContext(spark, tables_dir)
+    return publishing.publish(EventStore(spark, out or shared_dir(spark, "published")), ctx.parsed, ctx.tables.lane_registry(), max_ns, limit_ms)
+
+
+def merge_lane_versions(spark: SparkSession, tables_dir: str | Tables, out: str | None = None) -> DataFrame:
+    """One history of the events of a lane that moves to a new version, each event from the newest version that has it.
+
+    Loads into the same ``out`` add up: later records of either version find their place.
+    """
+    tables, store = JobContext(spark, tables_dir).tables, EventStore(spark, out or shared_dir(spark, "history"))
+    store.load(tables.lane_messages("cutover_messages"), tables.lane_registry())
+    cutover.update_history(store)
+    return store.read("history").select(
+        "topic", F.col("kafka_partition").cast("long").alias("kafka_partition"), "kafka_offset", "lane", "version", "ts_event", "ts_ingest",
+        "event_type", "ns", "event_id", "severity", "op", "status", "message", "payload_json")

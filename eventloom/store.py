@@ -17,6 +17,8 @@ Tables:
 ``entities``  the newest event of each entity
 ``scores``    rarity scores per kind of event, one version for each moment scored
 ``arrivals``  raw rows per arrival date and lane, copies included
+``held``      events kept back from published facts, by lane and arrival date
+``history``   events of lanes that change their version, each from one version only
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ from .schema import COUNT_COLUMNS, COUNT_KEYS, LATENCY_COLUMNS, LATENCY_KEYS, PA
 from .session import ensure_utc
 
 _KEY = "topic string, kafka_partition int, kafka_offset long, "
+_EVENT = ("ts_event timestamp, ts_ingest timestamp, event_type string, ns string, event_id string, severity string, op string, status string, "
+          "message string, payload_json string, ")
 #: Columns, partition columns and sort order of each table.  ``d`` is the date of the event, minute or arrival.
 TABLES = {
     "records": (_KEY + "ts_event timestamp, ts_ingest timestamp, source string, event_type string, ns string, event_id string, severity string, "
@@ -51,6 +55,8 @@ TABLES = {
     "scores": ("ns string, event_type string, op string, status string, asof_ts timestamp, surprisal double, d date", ["d"], ["ns", "event_type"]),
     "alerts_enriched": ("ts_event timestamp, ts_ingest timestamp, source string, ns string, event_type string, op string, status string, "
                         "severity string, event_id string, message string, surprisal_24h double", [], ["ts_ingest", "event_id"]),
+    "held": (_KEY + _EVENT + "lane string, d date", ["lane", "d"], ["ts_ingest"]),
+    "history": (_KEY + _EVENT + "lane string, version int, d date", ["d"], ["lane", "ns", "ts_event"]),
 }
 
 
@@ -112,8 +118,11 @@ class EventStore:
             raise OSError(f"{name} can't be written")
 
     def commit(self, batch: str, frames: dict[str, DataFrame], removed: list[str] = (), spans: dict[str, list[int]] | None = None,
-               attempt: str | None = None) -> None:
-        """Write ``frames`` to their tables, then add the new folders to the log and take ``removed`` out of it."""
+               attempt: str | None = None, made_from: list[str] = ()) -> None:
+        """Write ``frames`` to their tables, then add the new folders to the log and take ``removed`` out of it.
+
+        ``made_from`` notes the folders that the frames were derived from.
+        """
         attempt = attempt or self.new_attempt(batch)
         with ThreadPoolExecutor(max(1, len(frames))) as pool:
             list(pool.map(inheritable_thread_target(self.spark)(lambda item: self.write(*item, attempt)), frames.items()))
@@ -121,7 +130,7 @@ class EventStore:
         for table, (_, parts, _) in TABLES.items():
             for folder in self._glob("/".join([table, f"batch={attempt}", *["*=*"] * len(parts)])):
                 added.append({"table": table, "folder": folder, "arrivals": (spans or {}).get(folder)})
-        self._put(f"_log/{attempt}.json", json.dumps({"batch": batch, "added": added, "removed": list(removed)}))
+        self._put(f"_log/{attempt}.json", json.dumps({"batch": batch, "added": added, "removed": list(removed), "made_from": list(made_from)}))
 
     @staticmethod
     def new_attempt(batch: str) -> str:
