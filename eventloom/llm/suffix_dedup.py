@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from eventloom.llm.blocks import text_blocks
 from eventloom.llm.text_arrays import BASE, BYTE_VALUES, covered, laid_out, mixed, pack_ascending, powers, runs_of, unpack_ascending, window_hashes
 
-PLACE = np.uint64(2**28 - 1)
+#: Places are told apart by these bits of a hash, within a piece of so many grams.
+PLACE, PIECE = np.uint64(2**28 - 1), 2**27
 #: A gram with more than MOST different suffixes is spread over tasks; a block with up to FEW of them counts as one.
 FEW, MOST = 8, 2000
 
@@ -45,6 +46,18 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(run[:len(run) - (width - done)], run[width - done:])
 
 
+def anchors(grams: np.ndarray, width: int, piece: int = PIECE) -> np.ndarray:
+    """The place of the smallest of every ``width`` hashes in a row, the first one of equals.
+
+    Pieces overlap by ``width`` less one, so where a long text is cut makes no difference.
+    """
+    found = []
+    for at in range(0, max(1, len(grams) - width + 1), piece):
+        part = grams[at:at + piece + width - 1]
+        found.append((sliding_least((part & ~PLACE) | np.arange(len(part), dtype=np.uint64), width) & PLACE).astype(np.int64) + at)
+    return np.concatenate(found)
+
+
 class _Suffixes:
     """The anchored suffixes of a block: for each, the strings from ``first`` to ``last`` that it stands for."""
 
@@ -58,7 +71,7 @@ class _Suffixes:
             chunks.append(data)
             if len(data) > length:
                 grams = mixed(window_hashes(BYTE_VALUES[data], gram))
-                anchor = (sliding_least((grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64), length - gram + 1) & PLACE).astype(np.int64)
+                anchor = anchors(grams, length - gram + 1)
                 sizes = np.diff(offsets)
                 inside = np.arange(len(data)) + length < np.repeat(offsets[1:], sizes)  # the string ends before the line feed behind its text
                 inside = inside[:len(anchor)]

@@ -6,13 +6,14 @@ import re
 import string
 import time
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from eventloom.functions.graph import connected_components
 from eventloom.llm import line_dedup, mixing, near_dedup, packing, paragraph_sketch, quality_rules, sharding, suffix_dedup, vector_topk, window_dedup
-from eventloom.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, _block int, score string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,6 +89,13 @@ def test_strings_match_a_plain_scan(docs, rows):
             assert got[i].kept == bytes(b for b, g in zip(text, gone, strict=True) if not g)
 
 
+def test_anchors_are_the_same_however_a_text_is_cut():
+    grams = np.random.default_rng(5).integers(0, 40, 1000, dtype=np.uint64) << np.uint64(40)
+    plain = [at + int(np.argmin(grams[at:at + 25])) for at in range(976)]
+    for piece in (1, 7, 975, 976, 2000):
+        assert suffix_dedup.anchors(grams, 25, piece).tolist() == plain
+
+
 def test_a_passage_that_most_documents_share_fills_no_single_task(spark):
     rng, n_ranges = random.Random(6), 16
     passage = sentence(rng, 20)[:70]
