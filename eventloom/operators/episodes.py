@@ -1,10 +1,12 @@
-"""Alert storms collapsed into episodes."""
+"""Alert storms collapsed into episodes, and alerts that keep switching."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..schema import RECORD_KEY
+from . import asof
 from .dims import with_canonical_dims
 
 
@@ -39,3 +41,16 @@ def alert_episodes(parsed: DataFrame, aliases: DataFrame, gap_minutes: float = 3
     return (episodes.join(entities, ["service", "started"]).join(incidents, ["service", "started"], "left")
             .select("service", F.timestamp_micros("started").alias("started"), F.timestamp_micros("ended").alias("ended"), "alerts", "entities",
                     F.coalesce("incidents", F.lit(0)).alias("incidents")))
+
+
+def alert_flapping(parsed: DataFrame, n: int = 3) -> DataFrame:
+    """Alerts (``ns, event_id``) that switch between firing and resolved more than ``n`` times in an hour.
+
+    A change counts in the hour of the event that makes it.  Other states are passed over.
+    """
+    status, order = F.lower(F.trim("status")), ["ts_event", "ts_ingest", *RECORD_KEY]
+    states = (parsed.filter((F.lower("event_type") == "alert") & (F.col("event_id") != "") & status.isin("firing", "resolved"))
+              .select("ns", "event_id", *order, status.alias("st")))
+    changes = asof.previous_value(states, ["ns", "event_id"], order, "st", "before", "ts_event").filter("st != before")
+    return (changes.groupBy(F.date_trunc("hour", "ts_event").alias("t_hour"), "ns", "event_id").agg(F.count(F.lit(1)).alias("changes"))
+            .filter(F.col("changes") > n))

@@ -6,7 +6,7 @@ so that results of different checks union into one report table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import QA_COLUMNS
@@ -110,6 +110,28 @@ def qa_snapshot_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
                        "row_json", F.abs(F.col("na") - F.col("ne")).cast("long").alias("n"))
 
 
+def lane_error_budget(lags: DataFrame, limit_ms: int = 30_000, target: float = 0.95) -> DataFrame:
+    """Per lane and hour, how fast late arrivals use up the share of them that ``target`` allows.
+
+    ``lags`` has counts ``c`` per ``t_min``, ``lane`` and ``lag_ms``.  An event
+    is slow from ``limit_ms`` on.  ``burn_rate`` looks at the last 24 hours (1:
+    just what is allowed), ``budget_left`` at the last 720; both are NULL if
+    these had no events.  Hours without events have a row as well.
+    """
+    hours = lags.groupBy("lane", F.date_trunc("hour", "t_min").alias("t_hour")).agg(
+        F.sum("c").alias("events"), F.sum(F.when(F.col("lag_ms") >= limit_ms, F.col("c")).otherwise(0)).alias("slow"))
+    spine = hours.groupBy("lane").agg(F.min("t_hour").alias("a"), F.max("t_hour").alias("b")).select(
+        "lane", F.explode(F.sequence("a", "b", F.expr("interval 1 hour"))).alias("t_hour"))
+    every = spine.join(hours, ["lane", "t_hour"], "left").fillna(0, ["events", "slow"])
+
+    def used(n: int) -> Column:
+        last = Window.partitionBy("lane").orderBy("t_hour").rowsBetween(1 - n, Window.currentRow)
+        events = F.sum("events").over(last)
+        return F.when(events > 0, F.sum("slow").over(last) / events / (1 - target))
+
+    return every.select("lane", "t_hour", "events", "slow", used(24).alias("burn_rate"), (1 - used(720)).alias("budget_left"))
+
+
 def report(*checks: DataFrame) -> DataFrame:
     out = checks[0].select(*QA_COLUMNS)
     for c in checks[1:]:

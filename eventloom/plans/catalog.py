@@ -93,6 +93,8 @@ REFERENCE_SQL = {
     "novel_event_report": "novel_event_report",
     "incident_change_trace": "incident_change_trace",
     "overview_dashboard": "overview_dashboard",
+    "alert_flapping": "alert_flapping",
+    "lane_error_budget": "lane_error_budget",
     "publish_checked_facts": "publish_checked_facts",
     "ticket_delivery_timeline": "ticket_delivery_timeline",
 }

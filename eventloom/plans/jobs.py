@@ -355,6 +355,11 @@ def ticket_delivery_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return work_items.ticket_delivery_timeline(JobContext(spark, tables_dir).parsed)
 
 
+def alert_flapping(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Alerts that switch between firing and resolved more than ``n`` times in an hour."""
+    return episodes.alert_flapping(JobContext(spark, tables_dir).parsed, n)
+
+
 # -- features -----------------------------------------------------------------
 
 def align_series(spark: SparkSession, tables_dir: str, grain_minutes: int = 5, start=None, end=None) -> DataFrame:
@@ -426,6 +431,13 @@ def qa_ingest_reconcile(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     return quality.qa_ingest_reconcile(ctx.parsed, ctx.counts, ctx.as_of(as_of))
 
 
+def lane_error_budget(spark: SparkSession, tables_dir: str, limit_ms: int = 30_000, target: float = 0.95) -> DataFrame:
+    """Per lane and hour, how much of the late arrivals that the service level allows is used up."""
+    ctx = JobContext(spark, tables_dir)
+    lags = ctx.store.lags() if limit_ms <= facts.DEFAULT_CAP_MS else facts.latency_histogram(ctx.parsed, cap_ms=None)
+    return quality.lane_error_budget(lags, limit_ms, target)
+
+
 # -- approximate, scorecards, vectors, models ---------------------------------
 
 def approx_distinct_entities(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:

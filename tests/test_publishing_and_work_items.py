@@ -1,11 +1,11 @@
-"""Published days, merged lane versions, linked items and ticket timelines.  All records are made up for the tests."""
+"""Published days, merged lane versions, linked items, ticket timelines, flapping alerts and error budgets.  All records are made up for the tests."""
 
 import datetime as dt
 import random
 
 from builders import Raw, envelope, registry
 from eventloom.functions.graph import connected_components
-from eventloom.operators import cutover, decode, publishing, work_items
+from eventloom.operators import cutover, decode, episodes, publishing, quality, work_items
 from eventloom.schema import LANE_REGISTRY_SCHEMA, RAW_LANE_SCHEMA
 from eventloom.store import EventStore
 
@@ -121,3 +121,20 @@ def test_ticket_steps_in_and_out_of_order(spark):
     got = {r.ticket_id: tuple(r)[1:] for r in work_items.ticket_delivery_timeline(parsed(spark, raw)).collect()}
     assert got == {"PAY-1": (t("01T10:00:00"), t("01T11:00:00"), t("01T10:20:00"), t("01T11:10:00"), t("01T12:00:00"), 2),
                    "PAY-2": (None, None, None, None, None, 0)}
+
+
+def test_changes_count_in_the_hour_of_their_own_event(spark):
+    raw = Raw()
+    for at, status in [("09:59:00", "firing"), ("10:00:00", "Resolved "), ("10:10:00", "resolved"), ("10:15:00", "muted"), ("10:20:00", "FIRING"), ("11:00:00", "resolved")]:
+        raw.add("splunk_alerts", envelope(f"2026-03-01T{at}Z", "Alert", "app", "a", status=status), "2026-03-02T00:00:00")
+    raw.add("splunk_alerts", envelope("2026-03-01T10:05:00Z", "alert", "app", "", status="firing"), "2026-03-02T00:00:00")
+    got = lambda n: sorted(tuple(r) for r in episodes.alert_flapping(parsed(spark, raw), n).collect())
+    assert got(1) == [(t("01T10:00:00"), "app", "a", 2)]
+    assert got(0) == [(t("01T10:00:00"), "app", "a", 2), (t("01T11:00:00"), "app", "a", 1)]
+
+
+def test_error_budget_over_empty_hours(spark):
+    lags = [(t("01T10:05:00"), "l", 10, 9), (t("01T10:06:00"), "l", 500, 1), (t("02T10:59:00"), "l", 499, 10)]
+    got = quality.lane_error_budget(spark.createDataFrame(lags, "t_min timestamp, lane string, lag_ms long, c long"), 500, 0.75).orderBy("t_hour").collect()
+    assert len(got) == 25 and tuple(got[0])[2:] == (10, 1, 0.4, 0.6) and tuple(got[23])[2:] == (0, 0, 0.4, 0.6)
+    assert tuple(got[24])[2:] == (10, 0, 0.0, 0.8)
