@@ -90,3 +90,22 @@ def test_link_by_embedding_brute_force(spark):
         best = sorted(scored)[:3]
         for rank, (neg, tid) in enumerate(best, start=1):
             assert got[(cid, rank)][0] == tid and abs(got[(cid, rank)][1] + neg) < 1e-9
+
+
+def test_vectors_of_a_large_block_are_sent_once(spark, monkeypatch):
+    def received(k):
+        def count(comments, tickets):
+            import pyarrow as pa
+            return pa.table({"comment_id": [str(len(comments))], "ticket_id": [str(len(tickets))], "cosine": [1.0]})
+        return count
+
+    monkeypatch.setattr(vectors, "_top_k_fn", received)
+    rows = spark.range(5000).selectExpr("string(id) entity_id", "if(id < 3000, 'comment', 'ticket') kind", "'A' block", "array(1f, float(id)) embedding")
+    assert [(r.comment_id, r.ticket_id) for r in vectors.link_by_embedding(rows).collect()] == [("3000", "2000")]
+
+
+def test_equal_vectors_rank_by_ticket_id(spark):
+    rows = spark.range(6000).selectExpr("format_string('t%04d', id) entity_id", "'ticket' kind", "'A' block", "array(0.1f, 0.7f, 0.3f * float(id % 2)) embedding")
+    comment = spark.createDataFrame([("c", "comment", "A", [0.1, 0.7, 0.0])], rows.schema)
+    for chunk in (vectors.CHUNK, 1000):
+        assert [r.ticket_id for r in vectors.link_by_embedding(rows.unionByName(comment), 3, chunk).orderBy("rank").collect()] == ["t0000", "t0002", "t0004"]
