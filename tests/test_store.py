@@ -139,3 +139,19 @@ def test_jobs_accept_an_empty_raw_table(spark, scratch):
     for job in (storage.ingest_lanes_batch, storage.raw_landing, storage.raw_to_top_namespaces, jobs.surprisal_24h, jobs.novel_event_report, storage.backfill_full,
                 storage.backfill_window, loads.load_lanes_daily, loads.compact_event_store, storage.audit_landing):
         assert job(spark, scratch).collect() == [], job.__name__
+
+
+def test_copies_of_a_busy_date_are_stored_once_whatever_its_pieces(spark, store, monkeypatch):
+    monkeypatch.setattr("eventloom.store.PIECE_BYTES", 500)
+    raw = day(1, *[(f"e{i}", "2026-03-01T11:00:00Z" if i % 2 else "2026-02-28T11:00:00Z") for i in range(40)], "{broken").df(spark)
+    store.load(raw.unionByName(raw), registry(spark))
+    assert sorted(r.event_id for r in store.parsed().collect()) == sorted(f"e{i}" for i in range(40))
+    assert (store.rejects().count(), [r.received for r in store.arrivals().collect()]) == (1, [82])
+
+
+def test_splits_are_small_unless_the_session_has_its_own_size(spark, scratch):
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "64m")
+    own.conf.unset("spark.sql.files.openCostInBytes")
+    EventStore(own, f"{scratch}/store")
+    assert (own.conf.get("spark.sql.files.maxPartitionBytes"), own.conf.get("spark.sql.files.openCostInBytes")) == ("64m", "256k")
