@@ -20,13 +20,13 @@ from .dims import with_canonical_dims
 FEATURES = ("errors_15m", "alerts_15m", "deploys_15m", "events_15m", "errors_now", "events_now")
 
 
-def _spread(per_min: DataFrame, value: str, first: int, last: int, name: str) -> DataFrame:
-    """Sum of ``value`` over minutes ``t + first .. t + last`` as a feature of minute ``t``."""
+def _spread(per_min: DataFrame, first: int, last: int, names: dict[str, str]) -> DataFrame:
+    """Sums over minutes ``t + first .. t + last`` as features of minute ``t``; ``names`` maps columns to features."""
     offsets = F.sequence(F.lit(first), F.lit(last))
-    shifted = per_min.select("service", "t", F.col(value).alias("__v"), F.explode(offsets).alias("__k"))
+    shifted = per_min.select("service", "t", *names, F.explode(offsets).alias("__k"))
     # A count at minute u contributes to minute u - k for every offset k.
     target = F.col("t") - F.make_dt_interval(mins=F.col("__k"))
-    return shifted.groupBy("service", target.alias("t")).agg(F.sum("__v").alias(name))
+    return shifted.groupBy("service", target.alias("t")).agg(*[F.sum(c).alias(name) for c, name in names.items()])
 
 
 def risk_features(parsed: DataFrame, aliases: DataFrame, lookback: int = 15, horizon: int = 30) -> DataFrame:
@@ -41,12 +41,9 @@ def risk_features(parsed: DataFrame, aliases: DataFrame, lookback: int = 15, hor
         F.count_if((F.col("event_type") == "incident") & (F.col("op") == "c")).alias("incidents"),
     ).persist()
     base = per_min.select("service", "t", F.col("errors").alias("errors_now"), F.col("events").alias("events_now"))
-    feats = base
-    for col, name in (("errors", "errors_15m"), ("alerts", "alerts_15m"), ("deploys", "deploys_15m"),
-                      ("events", "events_15m")):
-        feats = feats.join(_spread(per_min, col, -lookback, -1, name), ["service", "t"], "left")
-    label = _spread(per_min, "incidents", 1, horizon, "__inc")
-    out = feats.join(label, ["service", "t"], "left")
+    earlier = _spread(per_min, -lookback, -1, {c: f"{c}_15m" for c in ("errors", "alerts", "deploys", "events")})
+    label = _spread(per_min, 1, horizon, {"incidents": "__inc"})
+    out = base.join(earlier, ["service", "t"], "left").join(label, ["service", "t"], "left")
     return out.select("service", "t", *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in FEATURES],
                       (F.coalesce(F.col("__inc"), F.lit(0)) > 0).cast("double").alias("label"))
 

@@ -2,7 +2,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from eventloom.operators import approx, facts, risk
+from builders import Raw, envelope, registry
+from eventloom.operators import approx, decode, dims, facts, risk
 from eventloom.plans import jobs
 
 
@@ -55,3 +56,20 @@ def test_risk_job_scores_held_out_minutes(spark, data_root):
     scored = jobs.incident_risk_model(spark, os.path.join(data_root, "sf0.001"))
     rows = scored.collect()
     assert rows and all(0.0 <= r.p_incident <= 1.0 for r in rows)
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString(), "scoring builds the features anew"
+
+
+def test_a_service_lookup_parses_each_payload_once(spark, data_root):
+    parsed = jobs.JobContext(spark, os.path.join(data_root, "sf0.001"))
+    per_service = dims.with_canonical_dims(parsed.parsed, parsed.tables.service_aliases()).groupBy("service").count()
+    assert per_service._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_risk_features_sum_the_minutes_around(spark):
+    raw = Raw()
+    for minute, kind, severity in ((0, "log", "error"), (0, "deploy", "info"), (10, "alert", "info"), (16, "incident", "info")):
+        raw.add("splunk_alerts", envelope(f"2026-03-01T10:{minute:02}:30Z", event_type=kind, severity=severity, service="pay"), "2026-03-01T12:00:00")
+    aliases = spark.createDataFrame([], "alias string, kind string, service string")
+    feats = risk.risk_features(decode.parse_lanes(raw.df(spark), registry(spark)), aliases).orderBy("t").collect()
+    assert [(r.t.minute, *[r[c] for c in risk.FEATURES], r.label) for r in feats] == [
+        (0, 0, 0, 0, 0, 1, 2, 1), (10, 1, 0, 1, 2, 0, 1, 1), (16, 0, 1, 0, 1, 0, 1, 0)]
