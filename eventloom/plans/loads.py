@@ -25,18 +25,28 @@ def daily_report(store: EventStore) -> DataFrame:
         "load_date", "lane", "received", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("stored", "rejected", "event_dates")])
 
 
+def arrivals_by_day(spark: SparkSession, raw: DataFrame) -> list[DataFrame]:
+    """The raw records of each UTC date of arrival, in date order, each read from files of its own."""
+    path = shared_dir(spark, "arrivals")
+    dated = raw.withColumn("day", F.to_date("ts_ingest"))
+    dated.write.mode("append").partitionBy("day").parquet(path)
+    stored = spark.read.schema(dated.schema).parquet(path)
+    days = stored.select("day").filter("day is not null").distinct().orderBy("day").collect()
+    return [stored.filter(F.col("day") == F.lit(day)).select(*raw.columns) for (day,) in days]
+
+
 def load_lanes_daily(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Load the arrivals of each UTC date into one event store, in date order, and report what each load held.
 
     A load adds what the store doesn't have yet: run again it changes nothing,
-    and late events join those of their date that are stored already.
+    and late events join those of their date that are stored already.  The
+    records are first dealt to one folder for each date, copies included, so
+    that a load reads its own date and not the whole table.
     """
     tables = JobContext(spark, tables_dir).tables
-    raw, registry, store = tables.lane_messages(), tables.lane_registry(), EventStore(spark, out or shared_dir(spark, "daily"))
-    days = raw.select(F.to_date("ts_ingest").alias("day")).distinct().orderBy("day").collect()
-    for (day,) in days:
-        start = F.lit(day).cast("timestamp")
-        store.load(raw.filter((F.col("ts_ingest") >= start) & (F.col("ts_ingest") < start + F.expr("INTERVAL 1 DAY"))), registry)
+    registry, store = tables.lane_registry(), EventStore(spark, out or shared_dir(spark, "daily"))
+    for arrived in arrivals_by_day(spark, tables.lane_messages()):
+        store.load(arrived, registry)
     return daily_report(store)
 
 

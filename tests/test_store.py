@@ -155,3 +155,18 @@ def test_splits_are_small_unless_the_session_has_its_own_size(spark, scratch):
     own.conf.unset("spark.sql.files.openCostInBytes")
     EventStore(own, f"{scratch}/store")
     assert (own.conf.get("spark.sql.files.maxPartitionBytes"), own.conf.get("spark.sql.files.openCostInBytes")) == ("64m", "256k")
+
+
+def test_a_daily_load_reads_only_its_own_date(spark, tables, monkeypatch):
+    plans, load = [], EventStore.load
+    monkeypatch.setattr(EventStore, "load", lambda store, raw, lanes: plans.append(raw._jdf.queryExecution().executedPlan().toString()) or load(store, raw, lanes))
+    assert sum(r.received for r in loads.load_lanes_daily(spark, tables).collect()) == 5
+    assert len(plans) == 2 and all("PartitionFilters: [isnotnull(day" in plan for plan in plans)
+
+
+def test_a_load_of_one_date_is_written_by_several_tasks(spark, store, monkeypatch):
+    dealt, write = [], EventStore._write_records
+    monkeypatch.setattr("eventloom.store.PIECE_BYTES", 1 << 14)
+    monkeypatch.setattr(EventStore, "_write_records", lambda store, records, pieces, attempt: dealt.append(pieces) or write(store, records, pieces, attempt))
+    store.load(day(1, *[(f"e{i}", "2026-03-01T11:00:00Z") for i in range(60)]).df(spark), registry(spark))
+    assert dealt[0][dt.date(2026, 3, 1)] >= 4 and store.parsed().count() == 60
